@@ -214,24 +214,3 @@ def extract_recent_movies(spark: SparkSession, base: str, run_date: dt.date = DE
     kept, _, _ = run_discovery(spark, inputs.responses(spark, base), inputs.mark_state(spark, base),
                                root, run_date, run_time)
     return kept
-
-
-def resume_credit_extraction(spark: SparkSession, base: str) -> DataFrame:
-    """File credits from the first half of the log's time span, stop, then rerun on the whole log.
-
-    Returns the filings after the second run with ``newly_filed`` marking
-    those made by the resumed run.
-    """
-    root = new_work_dir(spark, "resume")
-    resp = inputs.responses(spark, base)
-    span = resp.agg(F.min("requested_at").alias("lo"), F.max("requested_at").alias("hi")).first()
-    cutoff = span["lo"] + (span["hi"] - span["lo"]) / 2 if span["lo"] is not None else None
-    first = resp.filter(F.col("requested_at") < F.lit(cutoff)) if cutoff is not None else resp.limit(0)
-    file_payloads(spark, log.credit_payloads(first), root)
-    before = read_filed_payloads(spark, root).select("ingest_month", "movie_id", F.lit(True).alias("_before"))
-    write_table(before, root, "filed_before_restart")
-    file_payloads(spark, log.credit_payloads(resp), root)
-    earlier = read_table(spark, root, "filed_before_restart")
-    return read_filed_payloads(spark, root).join(earlier, ["ingest_month", "movie_id"], "left").select(
-        "ingest_month", "movie_id", "response_id", F.col("_before").isNull().alias("newly_filed")
-    )

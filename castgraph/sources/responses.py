@@ -91,10 +91,12 @@ def discover_landings(responses: DataFrame) -> DataFrame:
 
     Columns: ingest_month, page, response_id, landed_at, results (raw JSON text), body.
     """
-    landings = parse_discover(responses).filter("is_landing")
+    # Readable pages are ranked first and filtered after the window: a filter on
+    # the parse result would be pushed below it and parse every body again.
     latest = first_per_key(
-        landings, LOG_KEY, [F.col("requested_at").desc(), F.col("response_id").desc()]
-    )
+        parse_discover(responses), LOG_KEY,
+        [F.col("is_landing").desc(), F.col("requested_at").desc(), F.col("response_id").desc()],
+    ).filter("is_landing")
     return latest.select(
         "ingest_month",
         F.col("request_key").alias("page"),
@@ -136,8 +138,11 @@ def credit_payloads(responses: DataFrame) -> DataFrame:
     ingest_month, movie_id, response_id, requested_at, cast_entries,
     crew_entries, cast, crew (raw JSON text of the lists), body.
     """
-    payloads = parse_credits(responses).filter("parsed_ok")
-    earliest = first_per_key(payloads, LOG_KEY, [F.col("requested_at").asc(), F.col("response_id").asc()])
+    # readable first, filtered after the window so each body is parsed once
+    earliest = first_per_key(
+        parse_credits(responses), LOG_KEY,
+        [F.col("parsed_ok").desc(), F.col("requested_at").asc(), F.col("response_id").asc()],
+    ).filter("parsed_ok")
     return with_entry_counts(earliest.withColumnRenamed("request_key", "movie_id"))
 
 
