@@ -182,3 +182,10 @@ def quarantine_reasons(responses: DataFrame) -> DataFrame:
     return bad.dropDuplicates(["response_id"]).select(
         "response_id", "kind", "request_key", "ingest_month", "reason", "body"
     )
+
+
+def payload_lists(filed: DataFrame) -> DataFrame:
+    """Filed payloads (with their raw ``body``) plus the raw text of their 'cast' and 'crew' lists."""
+    j = F.from_json("body", schemas.CREDITS_BODY, schemas.PARSE_OPTIONS)
+    return filed.withColumn("_j", j).withColumn("cast", F.col("_j.cast")).withColumn(
+        "crew", F.col("_j.crew")).drop("_j")
