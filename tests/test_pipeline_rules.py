@@ -176,3 +176,29 @@ def test_quarantine_reasons(spark, body, reason):
     resp = _log(spark, [(1, "credits", 1, "2024-01", 0, 200, body)])
     got = [r.reason for r in log.quarantine_reasons(resp).collect()]
     assert got == ([] if reason is None else [reason])
+
+
+def test_read_documents_objects_arrays_and_truncated_files(spark, tmp_path):
+    from castgraph.sources.documents import PERSON_DOCUMENT, read_documents
+
+    (tmp_path / "a.json").write_text('{"id": 1, "name": "A"}')
+    (tmp_path / "b.json").write_text('[{"id": 2, "name": "B"},\n {"id": "3", "name": null}]')
+    (tmp_path / "c.json").write_text('{"id": 4, "name": ')
+    docs = read_documents(spark, str(tmp_path), PERSON_DOCUMENT).collect()
+    good = sorted(r.id for r in docs if r._corrupt_record is None)
+    assert good == ["1", "2", "3"] and sum(r._corrupt_record is not None for r in docs) == 1
+
+
+def test_landing_pages_twice_replaces_only_the_relanded_page(spark, tmp_path):
+    from castgraph.plans.landing import land_pages, read_landed_pages
+    from castgraph.sources.documents import read_month_pages
+
+    first = _log(spark, [(1, "discover", 1, "2024-01", 0, 200, {"results": [{"id": 1}]}),
+                         (2, "discover", 2, "2024-01", 0, 200, {"results": [{"id": 2}]})])
+    again = _log(spark, [(3, "discover", 2, "2024-01", 9, 200, {"results": [{"id": 3}, {"id": 4}]})])
+    root = str(tmp_path)
+    land_pages(log.discover_landings(first), root)
+    land_pages(log.discover_landings(again), root)
+    got = sorted((r.page, r.movie_id) for r in read_landed_pages(spark, root).collect())
+    assert got == [(1, 1), (2, 3), (2, 4)]
+    assert read_month_pages(spark, root, "2024-01").count() == 3
