@@ -252,3 +252,39 @@ def costar_hop_distance(edges: DataFrame, targets: DataFrame, max_hops: int = 3)
         seen = seen.unionByName(level)
         found = level if found is None else found.unionByName(level)
     return found.select("target_id", "person_id", F.col("hops").cast("int"))
+
+
+def director_regulars(crew: DataFrame, acted_in: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` actors each director has cast most: (director_id, actor_id, shared_movies, rank).
+
+    Counts distinct movies where the person holds a DIRECTED edge and the actor an
+    ACTED_IN edge; a director acting in their own movie is not their own regular.
+    Ties go to the smaller actor id.
+    """
+    directed = crew.filter(F.col("rel_type") == "DIRECTED").select(
+        F.col("person_id").alias("director_id"), "movie_id").distinct()
+    cast = acted_in.select(F.col("person_id").alias("actor_id"), "movie_id").distinct()
+    shared = directed.join(cast, "movie_id").filter(F.col("director_id") != F.col("actor_id")) \
+        .groupBy("director_id", "actor_id").agg(F.count(F.lit(1)).alias("shared_movies"))
+    top = top_k_per_key(shared, ["director_id"], [F.col("shared_movies").desc(), F.col("actor_id").asc()], k)
+    return top.select("director_id", "actor_id", "shared_movies", F.col("rank").cast("int"))
+
+
+def career_spans(edges: DataFrame, movies: DataFrame, unknown_date: str = "1900-01-01") -> DataFrame:
+    """Per actor: movies, movies with a known release date, and the first and last such date.
+
+    A release date is known when it is a valid 'yyyy-MM-dd' date other than
+    ``unknown_date``, the default written for a missing date.
+    """
+    from castgraph.functions.columns import iso_date
+
+    dates = movies.select(
+        F.col("id").alias("movie_id"),
+        F.when(F.col("release_date") != unknown_date, iso_date(F.col("release_date"))).alias("released"),
+    )
+    return edges.join(dates, "movie_id", "left").groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("movies"),
+        F.count("released").alias("dated_movies"),
+        F.min("released").alias("first_release"),
+        F.max("released").alias("last_release"),
+    )

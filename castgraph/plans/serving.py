@@ -128,3 +128,8 @@ def serve_lookup_requests(spark: SparkSession, base: str) -> DataFrame:
         inputs.lookup_targets(spark, base),
         res.ego_documents(ego), res.recommendation_documents(alts), res.similar_documents(similar),
     )
+
+
+def actor_career_span(spark: SparkSession, base: str) -> DataFrame:
+    """Per actor of the stored graph: movies and the first and last known release date."""
+    return tr.career_spans(_edges(spark, base), inputs.graph_movies(spark, base))
