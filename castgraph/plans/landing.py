@@ -42,7 +42,9 @@ def land_pages(landings: DataFrame, root: str) -> str:
         landings.select("ingest_month", "page", "response_id"), ["ingest_month", "page"]
     )
     path = table_path(root, "discover_pages")
-    (rows.repartition("ingest_month", "page").write.mode("overwrite")
+    # rebalance: adaptive execution sizes the write tasks, so a busy month neither
+    # lands in one task nor scatters into many small files
+    (rows.hint("rebalance", "ingest_month", "page").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_month", "page").parquet(path))
     return path
@@ -76,8 +78,8 @@ def file_payloads(spark: SparkSession, payloads: DataFrame, root: str) -> int:
     staged = read_table(spark, stage_root, "batch")
     count = staged.count()
     if count:
-        staged.drop("_filed_at").write.mode("append").partitionBy("ingest_month") \
-            .parquet(table_path(root, "credit_payloads"))
+        staged.drop("_filed_at").hint("rebalance", "ingest_month").write.mode("append") \
+            .partitionBy("ingest_month").parquet(table_path(root, "credit_payloads"))
     _record_progress(spark, root, count)
     return count
 
