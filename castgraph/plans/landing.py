@@ -42,9 +42,9 @@ def land_pages(landings: DataFrame, root: str) -> str:
         landings.select("ingest_month", "page", "response_id"), ["ingest_month", "page"]
     )
     path = table_path(root, "discover_pages")
-    # rebalance: adaptive execution sizes the write tasks, so a busy month neither
-    # lands in one task nor scatters into many small files
-    (rows.hint("rebalance", "ingest_month", "page").write.mode("overwrite")
+    # a page holds one page of results (bounded by the API's page size), so hashing by
+    # (month, page) writes exactly one file per page, spread over all tasks
+    (rows.repartition("ingest_month", "page").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_month", "page").parquet(path))
     return path
@@ -78,6 +78,8 @@ def file_payloads(spark: SparkSession, payloads: DataFrame, root: str) -> int:
     staged = read_table(spark, stage_root, "batch")
     count = staged.count()
     if count:
+        # rebalance: adaptive execution sizes the write tasks, so a busy month is
+        # split over several tasks and a quiet one does not scatter into small files
         staged.drop("_filed_at").hint("rebalance", "ingest_month").write.mode("append") \
             .partitionBy("ingest_month").parquet(table_path(root, "credit_payloads"))
     _record_progress(spark, root, count)
