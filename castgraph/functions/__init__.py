@@ -6,3 +6,5 @@ from castgraph.functions.columns import (
     json_number,
     valid_iso_date_text,
 )
+
+__all__ = ["iso_date", "json_integer", "json_number", "valid_iso_date_text"]

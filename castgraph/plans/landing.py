@@ -20,7 +20,8 @@ from castgraph.operators import ingest
 from castgraph.plans import inputs
 from castgraph.session import new_work_dir
 from castgraph.sources import responses as log
-from castgraph.sources.tables import read_table, table_path, write_table
+from castgraph.sources.tables import (new_version_id, publish, published_versions, read_current, read_table,
+                                      table_path, write_table, write_version)
 
 DEFAULT_RUN_DATE = dt.date(2025, 1, 1)
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -34,24 +35,37 @@ PAYLOAD_COLUMNS = ["ingest_month", "movie_id", "response_id", "requested_at", "c
 # -- stores ---------------------------------------------------------------
 
 def land_pages(landings: DataFrame, root: str) -> str:
-    """File the results of ``landings`` under ``root``, partitioned by ingest_month and page.
+    """File the results of ``landings`` under ``root`` as one landing run; returns the run's name.
 
-    Only the (month, page) partitions present in this batch are replaced.
+    A run is written partitioned by ingest_month and page into its own folder
+    and published once complete. Readers see, for each (ingest_month, page),
+    the rows of the latest run that landed it: a rerun replaces only the pages
+    it lands again, and nothing earlier is deleted.
     """
+    spark = landings.sparkSession
     rows = log.discover_results(landings).join(
         landings.select("ingest_month", "page", "response_id"), ["ingest_month", "page"]
     )
-    path = table_path(root, "discover_pages")
+    pages_root = f"{root.rstrip('/')}/discover_pages"
+    run = new_version_id()
     # a page holds one page of results (bounded by the API's page size), so hashing by
     # (month, page) writes exactly one file per page, spread over all tasks
-    (rows.repartition("ingest_month", "page").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_month", "page").parquet(path))
-    return path
+    (rows.repartition("ingest_month", "page").write.mode("errorifexists")
+     .partitionBy("ingest_month", "page").parquet(f"{pages_root}/run={run}"))
+    publish(spark, pages_root, run)
+    return run
 
 
 def read_landed_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "discover_pages")
+    """The landed results under ``root``: per (ingest_month, page), the rows of its latest run."""
+    pages_root = f"{root.rstrip('/')}/discover_pages"
+    versions = published_versions(spark, pages_root)
+    if versions is None:
+        raise FileNotFoundError(f"no landed pages under {root}")
+    runs = [r.version for r in versions.distinct().collect()]  # one row per landing run
+    landed = spark.read.option("basePath", pages_root).parquet(*[f"{pages_root}/run={r}" for r in runs])
+    latest = landed.groupBy("ingest_month", "page").agg(F.max("run").alias("run"))
+    return landed.join(latest, ["ingest_month", "page", "run"], "left_semi").drop("run")
 
 
 def _filed_keys(spark: SparkSession, root: str) -> DataFrame | None:
@@ -73,7 +87,7 @@ def file_payloads(spark: SparkSession, payloads: DataFrame, root: str) -> int:
         new = new.join(filed, ["ingest_month", "movie_id"], "left_anti")
     staged = new.withColumn("_filed_at", F.current_timestamp().cast("timestamp_ntz"))
     # stage first: the count and the append then read the same rows
-    stage_root = f"{root}/_staging"
+    stage_root = f"{root}/_staging/{new_version_id()}"
     write_table(staged, stage_root, "batch")
     staged = read_table(spark, stage_root, "batch")
     count = staged.count()
@@ -202,14 +216,14 @@ def run_discovery(spark: SparkSession, resp: DataFrame, state: DataFrame, root:
     failed = ingest.page_outcomes(resp, landings).filter(F.col("outcome") == "failed").limit(1).count()
     succeeded = failed == 0
     new_state = ingest.advance_mark(state, run_date, run_time, succeeded)
-    write_table(new_state, root, "mark_state")
+    write_version(spark, new_state, root, "mark_state")
     dated = landed.filter(F.col("movie_id").isNotNull()).withColumn(
         "release_date", iso_date(F.col("release_date"))
     )
     kept = dated.crossJoin(F.broadcast(mark.select(F.to_date("mark").alias("_mark")))) \
         .filter(F.col("release_date") >= F.col("_mark"))
     return kept.select("ingest_month", "page", "position", "movie_id", "release_date"), \
-        read_table(spark, root, "mark_state"), succeeded
+        read_current(spark, root, "mark_state"), succeeded
 
 
 def extract_recent_movies(spark: SparkSession, base: str, run_date: dt.date = DEFAULT_RUN_DATE,

@@ -40,6 +40,6 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def read_month_pages(spark: SparkSession, root: str, month: str) -> DataFrame:
     """One ingest_month of the landed pages under ``root``; only that month's folder is scanned."""
-    from castgraph.sources.tables import read_table
+    from castgraph.plans.landing import read_landed_pages
 
-    return read_table(spark, root, "discover_pages").filter(F.col("ingest_month") == month)
+    return read_landed_pages(spark, root).filter(F.col("ingest_month") == month)

@@ -2,9 +2,9 @@
 
 Both jobs keep their running result in Spark's state store (checkpointed
 under the query's checkpoint folder) and emit only the keys a micro-batch
-changed. The sink appends those changes under ``batch_id=<n>`` with
-overwrite, so replaying a batch after a crash rewrites the same folder
-instead of adding a second copy; readers take the latest change per key.
+changed. The sink appends those changes under ``batch_id=<n>``; replaying a
+batch after a crash appends the same rows again, and readers take one row
+of the latest batch per key, so a replay adds nothing and nothing is deleted.
 
 Neither job sets a watermark: rows may arrive days late and must still be
 counted, so state is kept for every key. On a cluster, use the RocksDB
@@ -35,7 +35,7 @@ def read_log_stream(spark: SparkSession, source: str, files_per_trigger: int | N
 
 def _change_writer(out: str, key: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append") \
             .parquet(f"{out}/changes/batch_id={batch_id}")
 
     return write
