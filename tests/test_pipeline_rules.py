@@ -202,3 +202,25 @@ def test_landing_pages_twice_replaces_only_the_relanded_page(spark, tmp_path):
     got = sorted((r.page, r.movie_id) for r in read_landed_pages(spark, root).collect())
     assert got == [(1, 1), (2, 3), (2, 4)]
     assert read_month_pages(spark, root, "2024-01").count() == 3
+
+
+def test_rebuilding_silver_publishes_a_new_version_and_keeps_the_old(spark, tmp_path):
+    from castgraph.plans.silver import build_silver
+    from castgraph.sources.tables import published_versions, read_current
+
+    resp = _log(spark, [
+        (1, "discover", 1, "2024-01", 0, 200, {"results": [{"id": 100, "title": "A"}]}),
+        (2, "credits", 100, "2024-01", 1, 200, _credits(100, [{"id": 5, "character": "X"}], [])),
+    ])
+    docs = spark.createDataFrame([(1, T0, 5, "P", None, None, None)],
+                                 "doc_id long, landed_at timestamp_ntz, id long, name string, "
+                                 "known_for_department string, popularity double, biography string")
+    root = str(tmp_path)
+    first = build_silver(spark, resp, docs, root)
+    again = build_silver(spark, resp, docs, root)
+    assert first == again == {"nodes_movies": 1, "nodes_persons": 1, "edges_acted_in": 1, "edges_vip_crew": 0}
+    versions = [r.version for r in published_versions(spark, f"{root}/nodes_movies").collect()]
+    assert len(versions) == 2
+    for v in versions:
+        assert spark.read.parquet(f"{root}/nodes_movies/{v}.parquet").count() == 1
+    assert read_current(spark, root, "edges_acted_in").first().role_details == "X"
