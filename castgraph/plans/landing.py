@@ -43,9 +43,7 @@ def land_pages(landings: DataFrame, root: str) -> str:
     it lands again, and nothing earlier is deleted.
     """
     spark = landings.sparkSession
-    rows = log.discover_results(landings).join(
-        landings.select("ingest_month", "page", "response_id"), ["ingest_month", "page"]
-    )
+    rows = log.discover_results(landings)
     pages_root = f"{root.rstrip('/')}/discover_pages"
     run = new_version_id()
     # a page holds one page of results (bounded by the API's page size), so hashing by

@@ -111,11 +111,11 @@ def discover_results(landings: DataFrame) -> DataFrame:
     """One row per movie of each kept landing, typed as the landed-page table.
 
     Columns: ingest_month, page, position, movie_id, title, release_date,
-    popularity, vote_average, vote_count, landed_at.
+    popularity, vote_average, vote_count, landed_at, response_id (of the landing).
     """
     movies = F.from_json("results", schemas.DISCOVER_RESULTS)
     exploded = landings.select(
-        "ingest_month", "page", "landed_at", F.posexplode(movies).alias("position", "m")
+        "ingest_month", "page", "landed_at", "response_id", F.posexplode(movies).alias("position", "m")
     )
     return exploded.select(
         "ingest_month",
@@ -128,6 +128,7 @@ def discover_results(landings: DataFrame) -> DataFrame:
         json_number(F.col("m.vote_average")).alias("vote_average"),
         json_integer(F.col("m.vote_count")).alias("vote_count"),
         "landed_at",
+        "response_id",
     )
 
 
