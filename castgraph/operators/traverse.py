@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.operators.common import distinct_non_null, top_k_per_key
+from castgraph.operators.common import HOT_KEY_ROWS, distinct_non_null, salted_join, top_k_per_key
 
 
 def edge_pairs(acted_in: DataFrame) -> DataFrame:
@@ -90,15 +90,17 @@ def ego_network_by_id(edges: DataFrame, persons: DataFrame, movies: DataFrame, t
     return _titled_groups(rows, "target_id", persons, movies, limit)
 
 
-def qualifying_movies(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def qualifying_movies(edges: DataFrame, targets: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Distinct (target_id, movie_id, candidate_id) rows that count toward the overlap score.
 
-    ``edges`` must hold distinct (person_id, movie_id) pairs.
+    ``edges`` must hold distinct (person_id, movie_id) pairs. A prolific
+    co-star's movies are spread over several tasks (see ``salted_join``).
     """
     by_person = edges.select(F.col("person_id").alias("co_star_id"), F.col("movie_id").alias("movie_id"))
     co_stars = co_star_rows(edges, targets).select("target_id", "co_star_id").distinct()
     # Movies the co-stars reach, reduced per (target, movie) before the cast is joined.
-    reached = co_stars.join(by_person, "co_star_id").groupBy("target_id", "movie_id").agg(
+    reached = salted_join(co_stars, by_person, "co_star_id", "movie_id", hot_rows)
+    reached = reached.groupBy("target_id", "movie_id").agg(
         F.min("co_star_id").alias("lo"), F.max("co_star_id").alias("hi")
     )
     own = edges.select(F.col("person_id").alias("target_id"), "movie_id")
@@ -209,7 +211,8 @@ def approx_costar_counts(edges: DataFrame, relative_error: float = 0.01) -> Data
     )
 
 
-def jaccard_alternatives(edges: DataFrame, targets: DataFrame, k: int = 5) -> DataFrame:
+def jaccard_alternatives(edges: DataFrame, targets: DataFrame, k: int = 5,
+                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The ``k`` candidates per target with the highest Jaccard overlap of co-star sets.
 
     Only people sharing at least one co-star with the target are scored;
@@ -220,7 +223,8 @@ def jaccard_alternatives(edges: DataFrame, targets: DataFrame, k: int = 5) -> Da
     mine = pairs.join(targets.select(F.col("target_id").alias("person_id")).distinct(), "person_id") \
         .select(F.col("person_id").alias("target_id"), F.col("co_star_id").alias("via"))
     reach = pairs.select(F.col("person_id").alias("via"), F.col("co_star_id").alias("candidate_id"))
-    shared = mine.join(reach, "via").filter(F.col("candidate_id") != F.col("target_id")) \
+    shared = salted_join(mine, reach, "via", "candidate_id", hot_rows) \
+        .filter(F.col("candidate_id") != F.col("target_id")) \
         .groupBy("target_id", "candidate_id").agg(F.count(F.lit(1)).alias("shared"))
     scored = (
         shared.join(sizes.select(F.col("person_id").alias("target_id"), F.col("size").alias("t_size")), "target_id")
@@ -231,7 +235,8 @@ def jaccard_alternatives(edges: DataFrame, targets: DataFrame, k: int = 5) -> Da
     return top.select("target_id", "candidate_id", "jaccard", F.col("rank").cast("int"))
 
 
-def costar_hop_distance(edges: DataFrame, targets: DataFrame, max_hops: int = 3) -> DataFrame:
+def costar_hop_distance(edges: DataFrame, targets: DataFrame, max_hops: int = 3,
+                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Shortest co-star hop count from each target to every person within ``max_hops``.
 
     Breadth-first: each round joins the frontier to its movies, then to their
@@ -243,7 +248,8 @@ def costar_hop_distance(edges: DataFrame, targets: DataFrame, max_hops: int = 3)
     frontier = seen.select("target_id", "person_id")
     found = None
     for hop in range(1, max_hops + 1):
-        movies = frontier.join(by_person, "person_id").select("target_id", "movie_id").distinct()
+        movies = salted_join(frontier, by_person, "person_id", "movie_id", hot_rows) \
+            .select("target_id", "movie_id").distinct()
         reached = movies.join(by_movie, "movie_id").select(
             "target_id", F.col("next_id").alias("person_id")
         ).distinct()

@@ -51,3 +51,17 @@ def test_upsert_twice_equals_upsert_once(spark, stored, incoming):
     twice = g.upsert_movies(once, batch)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
     assert once.count() == len(set(dict(stored)) | set(dict(incoming)))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(edge_sets)
+def test_salting_hot_keys_changes_no_result(spark, edges):
+    df = spark.createDataFrame(sorted(edges), "person_id long, movie_id long")
+    targets = df.select(df.person_id.alias("target_id")).distinct()
+    plain = tr.qualifying_movies(df, targets)
+    salted = tr.qualifying_movies(df, targets, hot_rows=1)
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+    hops = tr.costar_hop_distance(df, targets)
+    assert hops.exceptAll(tr.costar_hop_distance(df, targets, hot_rows=1)).count() == 0
+    jac = tr.jaccard_alternatives(df, targets)
+    assert jac.exceptAll(tr.jaccard_alternatives(df, targets, hot_rows=1)).count() == 0
