@@ -1,7 +1,8 @@
 """Crawler jobs over the response log: landing pages and credits, marks, run status.
 
-Landed discovery pages are filed by ingest_month and page, and a later
-landing of a page replaces the earlier one (dynamic partition overwrite).
+Landed discovery pages are filed by ingest_month and page, one folder per
+landing run; readers take each page from its latest run, so a later landing
+of a page replaces the earlier one without deleting it.
 Credits payloads are appended by ingest_month and never replaced: a run
 first anti-joins what is already filed, so a rerun files nothing twice and a
 stopped run resumes where it left off. The high-water mark is appended only
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgraph.functions.columns import iso_date
-from castgraph.operators import ingest
+from castgraph.operators import ingest, normalize
 from castgraph.plans import inputs
 from castgraph.session import new_work_dir
 from castgraph.sources import responses as log
@@ -66,6 +67,11 @@ def read_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     return landed.join(latest, ["ingest_month", "page", "run"], "left_semi").drop("run")
 
 
+def read_month_pages(spark: SparkSession, root: str, month: str) -> DataFrame:
+    """One ingest_month of the landed pages under ``root``; only that month's folders are scanned."""
+    return read_landed_pages(spark, root).filter(F.col("ingest_month") == month)
+
+
 def _filed_keys(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return read_table(spark, root, "credit_payloads").select("ingest_month", "movie_id")
@@ -184,9 +190,8 @@ def month_run_status(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_credits(spark: SparkSession, base: str) -> DataFrame:
     """Each discovered movie of a month with the credits filed for it that month, nested."""
-    from castgraph.operators.normalize import attach_credits as nest
     resp = inputs.responses(spark, base)
-    return nest(log.discover_results(log.discover_landings(resp)), log.credit_payloads(resp))
+    return normalize.attach_credits(log.discover_results(log.discover_landings(resp)), log.credit_payloads(resp))
 
 
 def extract_credits(spark: SparkSession, base: str) -> DataFrame:

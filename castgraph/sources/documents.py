@@ -1,4 +1,4 @@
-"""JSON documents on storage: landed movie and person documents, and landed pages by month.
+"""JSON documents on storage: landed movie and person documents.
 
 A file may hold one JSON object or an array of them. Schemas are always
 declared: inference would scan the data twice and type an always-empty list
@@ -9,7 +9,6 @@ as an array of strings. Records that do not parse keep their raw text in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from castgraph import schemas
@@ -36,10 +35,3 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return (spark.read.schema(schema).option("multiLine", True)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", schemas.CORRUPT)
             .json(path))
-
-
-def read_month_pages(spark: SparkSession, root: str, month: str) -> DataFrame:
-    """One ingest_month of the landed pages under ``root``; only that month's folder is scanned."""
-    from castgraph.plans.landing import read_landed_pages
-
-    return read_landed_pages(spark, root).filter(F.col("ingest_month") == month)

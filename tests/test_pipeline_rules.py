@@ -190,8 +190,7 @@ def test_read_documents_objects_arrays_and_truncated_files(spark, tmp_path):
 
 
 def test_landing_pages_twice_replaces_only_the_relanded_page(spark, tmp_path):
-    from castgraph.plans.landing import land_pages, read_landed_pages
-    from castgraph.sources.documents import read_month_pages
+    from castgraph.plans.landing import land_pages, read_landed_pages, read_month_pages
 
     first = _log(spark, [(1, "discover", 1, "2024-01", 0, 200, {"results": [{"id": 1}]}),
                          (2, "discover", 2, "2024-01", 0, 200, {"results": [{"id": 2}]})])
