@@ -91,19 +91,25 @@ def discover_landings(responses: DataFrame) -> DataFrame:
 
     Columns: ingest_month, page, response_id, landed_at, results (raw JSON text), body.
     """
+    return latest_landings(parse_discover(responses))
+
+
+def latest_landings(parsed: DataFrame) -> DataFrame:
+    """The kept landing per (ingest_month, page) among parsed discovery responses."""
     # Readable pages are ranked first and filtered after the window: a filter on
     # the parse result would be pushed below it and parse every body again.
     latest = first_per_key(
-        parse_discover(responses), LOG_KEY,
+        parsed, LOG_KEY,
         [F.col("is_landing").desc(), F.col("requested_at").desc(), F.col("response_id").desc()],
     ).filter("is_landing")
+    body = [c for c in ("body",) if c in parsed.columns]
     return latest.select(
         "ingest_month",
         F.col("request_key").alias("page"),
         "response_id",
         F.col("requested_at").alias("landed_at"),
         "results",
-        "body",
+        *body,
     )
 
 
@@ -139,11 +145,18 @@ def credit_payloads(responses: DataFrame) -> DataFrame:
     ingest_month, movie_id, response_id, requested_at, cast_entries,
     crew_entries, cast, crew (raw JSON text of the lists), body.
     """
+    return earliest_payloads(parse_credits(responses))
+
+
+def earliest_payloads(parsed: DataFrame) -> DataFrame:
+    """The filed payload per (ingest_month, movie) among parsed credits responses."""
     # readable first, filtered after the window so each body is parsed once
     earliest = first_per_key(
-        parse_credits(responses), LOG_KEY,
+        parsed, LOG_KEY,
         [F.col("parsed_ok").desc(), F.col("requested_at").asc(), F.col("response_id").asc()],
     ).filter("parsed_ok")
+    if "body" not in parsed.columns:
+        earliest = earliest.withColumn("body", F.lit(None).cast("string"))
     return with_entry_counts(earliest.withColumnRenamed("request_key", "movie_id"))
 
 
@@ -170,17 +183,52 @@ def quarantine_reasons(responses: DataFrame) -> DataFrame:
     credits object without an 'id'). Columns: response_id, kind, request_key,
     ingest_month, reason, body.
     """
+    return quarantine_from(parse_all(responses))
+
+
+def parse_all(responses: DataFrame) -> DataFrame:
+    """Every status-200 response parsed once, by its kind, in a single scan.
+
+    Columns: response_id, kind, request_key, ingest_month, requested_at,
+    parsed_ok, is_landing, results (discovery), payload_id, cast, crew
+    (credits), and body, kept only for bodies that are not the expected
+    document (the quarantine needs them).
+    """
     ok200 = responses.filter(F.col("status") == 200)
-    disc = parse_discover(ok200).select(
-        "response_id", "kind", "request_key", "ingest_month", "body",
-        F.when(~F.col("parsed_ok"), "unparseable").when(~F.col("is_landing"), "wrong_shape").alias("reason"),
+    dj = F.when(F.col("kind") == "discover", F.from_json("body", schemas.DISCOVER_BODY, schemas.PARSE_OPTIONS))
+    cj = F.when(F.col("kind") == "credits", F.from_json("body", schemas.CREDITS_BODY, schemas.PARSE_OPTIONS))
+    parsed = ok200.withColumn("_d", dj).withColumn("_c", cj)
+    d_ok = F.coalesce(_is_object(F.col("body"), F.col("_d")), F.lit(False))
+    c_ok = F.coalesce(_is_object(F.col("body"), F.col("_c")), F.lit(False))
+    parsed = parsed.withColumn(
+        "parsed_ok", F.when(F.col("kind") == "discover", d_ok).when(F.col("kind") == "credits", c_ok)
+        .otherwise(F.lit(False))
+    ).select(
+        "response_id", "kind", "request_key", "ingest_month", "requested_at", "parsed_ok",
+        F.when(F.col("parsed_ok"), F.col("_d.results")).alias("results"),
+        F.when(F.col("parsed_ok"), F.col("_c.id")).alias("payload_id"),
+        F.when(F.col("parsed_ok"), F.col("_c.cast")).alias("cast"),
+        F.when(F.col("parsed_ok"), F.col("_c.crew")).alias("crew"),
+        "body",
+    ).withColumn(
+        "is_landing", (F.col("kind") == "discover") & F.col("parsed_ok")
+        & F.coalesce(F.json_array_length("results").isNotNull(), F.lit(False))
     )
-    cred = parse_credits(ok200).select(
-        "response_id", "kind", "request_key", "ingest_month", "body",
-        F.when(~F.col("parsed_ok"), "unparseable").when(F.col("payload_id").isNull(), "wrong_shape").alias("reason"),
+    expected = F.when(F.col("kind") == "discover", F.col("is_landing")).otherwise(
+        F.col("parsed_ok") & F.col("payload_id").isNotNull())
+    return parsed.withColumn("body", F.when(~expected, F.col("body")))
+
+
+def quarantine_from(parsed: DataFrame) -> DataFrame:
+    """The quarantine rows of :func:`parse_all` output, each response once."""
+    reason = (
+        F.when(~F.col("parsed_ok"), "unparseable")
+        .when((F.col("kind") == "discover") & ~F.col("is_landing"), "wrong_shape")
+        .when((F.col("kind") == "credits") & F.col("payload_id").isNull(), "wrong_shape")
     )
-    bad = disc.unionByName(cred).filter(F.col("reason").isNotNull())
-    return bad.dropDuplicates(["response_id"]).select(
+    bad = parsed.filter(F.col("kind").isin("discover", "credits")).withColumn("reason", reason)
+    # the reason is computed before the de-duplication, which it cannot pass below
+    return bad.dropDuplicates(["response_id"]).filter(F.col("reason").isNotNull()).select(
         "response_id", "kind", "request_key", "ingest_month", "reason", "body"
     )
 
