@@ -46,10 +46,14 @@ def salted_join(light: DataFrame, heavy: DataFrame, key: str, spread: str,
     salts: their heavy rows are spread by a hash of ``spread`` and their light
     rows are copied once per salt. Other keys join unchanged. The hot-key
     table has at most len(heavy) / hot_rows rows, so broadcasting it is safe.
+    Finding the hot keys is one aggregation of ``heavy``; when there are none
+    the join is planned without salts.
     """
     hot = (heavy.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
            .filter(F.col("_n") > hot_rows)
            .select(key, F.ceil(F.col("_n") / hot_rows).cast("int").alias("_salts")))
+    if hot.isEmpty():  # no hot key: a plain join, without salt columns
+        return light.join(heavy, key)
     hot = F.broadcast(hot)
     heavy_salted = heavy.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNull(), F.lit(0))
