@@ -46,18 +46,6 @@ CREW_ENTRIES = T.ArrayType(T.StructType([
     T.StructField(name, S) for name in ("id", "name", "job", "department")
 ]))
 
-# The nested movie document that pairs a discovered movie with its credits.
-CREDITS_STRUCT = T.StructType([
-    T.StructField("cast", T.ArrayType(T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("character", S),
-    ]))),
-    T.StructField("crew", T.ArrayType(T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("job", S),
-    ]))),
-])
-
 RESPONSE_LOG = T.StructType([
     T.StructField("response_id", T.LongType()),
     T.StructField("kind", S),

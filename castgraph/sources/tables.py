@@ -16,9 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GRAPH_TABLES = ("movies", "persons", "acted_in")
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -112,8 +109,3 @@ def publish_snapshot(spark: SparkSession, root: str, snapshot: str) -> None:
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Name of the current graph snapshot under ``root``, or None."""
     return current_version(spark, root)
-
-
-def read_graph(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """The three graph tables stored as ``graph_<name>.parquet`` under ``base``."""
-    return {name: read_table(spark, base, f"graph_{name}") for name in GRAPH_TABLES}

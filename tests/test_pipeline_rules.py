@@ -223,3 +223,18 @@ def test_rebuilding_silver_publishes_a_new_version_and_keeps_the_old(spark, tmp_
     for v in versions:
         assert spark.read.parquet(f"{root}/nodes_movies/{v}.parquet").count() == 1
     assert read_current(spark, root, "edges_acted_in").first().role_details == "X"
+
+
+def test_movie_documents_keep_nested_credits_and_lenient_ids(spark, tmp_path):
+    from castgraph.functions.columns import json_integer
+    from castgraph.sources.documents import MOVIE_DOCUMENT, read_documents
+
+    (tmp_path / "m.json").write_text(json.dumps([
+        {"id": 7, "title": "T", "vote_count": "many",
+         "credits": {"cast": [{"id": "5", "character": None}], "crew": [{"id": 6, "job": "Director"}]}},
+        {"id": 8, "credits": {"cast": []}},
+    ]))
+    docs = read_documents(spark, str(tmp_path), MOVIE_DOCUMENT)
+    rows = {r.id: r for r in docs.select(json_integer(F.col("id")).alias("id"), "credits").collect()}
+    assert rows[7].credits.cast[0].id == "5" and rows[7].credits.crew[0].job == "Director"
+    assert rows[8].credits.cast == [] and rows[8].credits.crew is None
