@@ -43,10 +43,14 @@ def target_ids(requests: DataFrame, id_col: str = "person_id") -> DataFrame:
     return distinct_non_null(requests, id_col, "target_id")
 
 
-def co_star_rows(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """(target_id, movie_id, co_star_id) for every movie of each target and every other actor in it."""
-    mine = edges.join(targets.select(F.col("target_id").alias("person_id")).distinct(), "person_id") \
-        .select(F.col("person_id").alias("target_id"), "movie_id")
+def co_star_rows(edges: DataFrame, targets: DataFrame | None) -> DataFrame:
+    """(target_id, movie_id, co_star_id) for every movie of each target and every other actor in it.
+
+    ``targets`` None means every actor of ``edges``.
+    """
+    mine = edges if targets is None else edges.join(
+        targets.select(F.col("target_id").alias("person_id")).distinct(), "person_id")
+    mine = mine.select(F.col("person_id").alias("target_id"), "movie_id")
     others = edges.select("movie_id", F.col("person_id").alias("co_star_id"))
     return mine.join(others, "movie_id").filter(F.col("co_star_id") != F.col("target_id")) \
         .select("target_id", "movie_id", "co_star_id")
@@ -91,10 +95,11 @@ def ego_network_by_id(edges: DataFrame, persons: DataFrame, movies: DataFrame, t
     return _titled_groups(rows, "target_id", persons, movies, limit)
 
 
-def qualifying_movies(edges: DataFrame, targets: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def qualifying_movies(edges: DataFrame, targets: DataFrame | None, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Distinct (target_id, movie_id, candidate_id) rows that count toward the overlap score.
 
-    ``edges`` must hold distinct (person_id, movie_id) pairs. A prolific
+    ``edges`` must hold distinct (person_id, movie_id) pairs; ``targets`` None
+    means every actor. A prolific
     co-star's movies are spread over several tasks (see ``salted_join``).
     """
     by_person = edges.select(F.col("person_id").alias("co_star_id"), F.col("movie_id").alias("movie_id"))
@@ -151,8 +156,11 @@ def recommend_alternatives(edges: DataFrame, persons: DataFrame, resolved: DataF
     )
 
 
-def alternatives_by_id(edges: DataFrame, targets: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` best replacements per target id by network overlap, ties to the smaller candidate id."""
+def alternatives_by_id(edges: DataFrame, targets: DataFrame | None, k: int = 5) -> DataFrame:
+    """The ``k`` best replacements per target id by network overlap, ties to the smaller candidate id.
+
+    ``targets`` None answers for every actor of ``edges``.
+    """
     rows = qualifying_movies(edges, targets)
     # rows are distinct per (target, movie, candidate), so a count is the distinct-movie count
     scores = rows.groupBy("target_id", "candidate_id").agg(F.count(F.lit(1)).alias("similarity_score"))

@@ -66,8 +66,7 @@ def recommend_alternatives_by_id(spark: SparkSession, base: str) -> DataFrame:
 
 def all_actor_alternatives(spark: SparkSession, base: str) -> DataFrame:
     """Network-overlap replacements for every actor of the stored graph."""
-    edges = _edges(spark, base)
-    return tr.alternatives_by_id(edges, edges.select(edges.person_id.alias("target_id")).distinct())
+    return tr.alternatives_by_id(_edges(spark, base), None)
 
 
 def costar_counts(spark: SparkSession, base: str) -> DataFrame:

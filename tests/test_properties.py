@@ -35,6 +35,8 @@ def test_overlap_scores_equal_path_enumeration(spark, edges):
     df = spark.createDataFrame(sorted(edges), "person_id long, movie_id long")
     targets = df.select(df.person_id.alias("target_id")).distinct()
     rows = tr.qualifying_movies(df, targets)
+    everyone = tr.qualifying_movies(df, None)
+    assert rows.exceptAll(everyone).count() == 0 and everyone.exceptAll(rows).count() == 0
     got = {(r.target_id, r.candidate_id): r.n
            for r in rows.groupBy("target_id", "candidate_id").count().withColumnRenamed("count", "n").collect()}
     assert got == brute_force_scores(edges)
