@@ -89,3 +89,20 @@ def test_isolated_actor_has_no_answers(spark, graph):
     resolved = tr.resolve_targets(persons, _names(spark, "Fay", "Nobody"))
     assert tr.ego_network(edges, persons, movies, resolved).count() == 0
     assert tr.recommend_alternatives(edges, persons, resolved).count() == 0
+
+
+def test_recommendation_documents_keep_rank_order_and_null_names(spark, graph):
+    import json
+
+    from castgraph.operators import results as res
+
+    persons, _, edges = graph
+    resolved = tr.resolve_targets(persons, _names(spark, "Bob"))
+    doc = json.loads(res.recommendation_documents(tr.recommend_alternatives(edges, persons, resolved)).first().document)
+    assert doc["target_actor"] == "Bob"
+    assert doc["recommendation_type"] == "Collaborative Filtering (GNN Simulated)"
+    assert doc["recommendations"] == [
+        {"recommended_actor": "Dee", "similarity_score": 2}, {"recommended_actor": "Ann", "similarity_score": 1},
+        {"recommended_actor": "Cy", "similarity_score": 1}, {"recommended_actor": "Eve", "similarity_score": 1},
+        {"recommended_actor": None, "similarity_score": 1},
+    ]
