@@ -106,3 +106,28 @@ def test_recommendation_documents_keep_rank_order_and_null_names(spark, graph):
         {"recommended_actor": "Cy", "similarity_score": 1}, {"recommended_actor": "Eve", "similarity_score": 1},
         {"recommended_actor": None, "similarity_score": 1},
     ]
+
+
+def test_serve_requests_answer_by_endpoint_or_not_found(spark, graph):
+    import json
+
+    from castgraph.operators import results as res
+
+    persons, movies, edges = graph
+    requests = spark.createDataFrame(
+        [(1, "ego-graph", "Ann"), (2, "ego-graph", "Fay"), (3, "alternatives", "Nobody"), (4, "vector-ai", "Fay")],
+        "request_id long, endpoint string, actor_name string").withColumn("requested_at", F.current_timestamp())
+    resolved = tr.resolve_targets(persons, requests)
+    served = res.serve_requests(
+        requests,
+        res.ego_documents(tr.ego_network(edges, persons, movies, resolved)),
+        res.recommendation_documents(tr.recommend_alternatives(edges, persons, resolved)),
+        res.similar_documents(vec.recommend_similar(persons, resolved)),
+    )
+    got = {r.request_id: (r.status, json.loads(r.response)) for r in served.collect()}
+    assert {k: v[0] for k, v in got.items()} == {1: 200, 2: 404, 3: 404, 4: 200}
+    ego = got[1][1]
+    assert ego["root_node"] == "Ann" and ego["hop_count"] == 2
+    assert ego["ego_network"] == [{"movie_title": "Alpha", "co_actors": ["Bob", "Bob", "Cy"]},
+                                  {"movie_title": "Echo", "co_actors": ["Eve"]}]
+    assert [r["actor"] for r in got[4][1]["recommendations"]] == ["Dee", "Eve", "Dee", "Cy", "Bob"]
