@@ -27,3 +27,19 @@ def test_graph_scans_read_only_needed_columns(spark, sf0001):
     schemas = [part.split("\n")[0] for part in plan.split("ReadSchema: ")[1:]]
     assert schemas, plan
     assert all("character" not in s and "embedding" not in s for s in schemas)
+
+
+def test_log_is_scanned_once_and_each_kind_parsed_once(spark, sf0001):
+    from castgraph.plans import inputs
+    from castgraph.sources import responses as log
+
+    plan = _plan(log.parse_all(inputs.responses(spark, sf0001)))
+    assert plan.count("FileScan") == 1
+    assert plan.count("from_json(") == 2
+
+
+def test_payload_choice_parses_each_body_once(spark, sf0001):
+    from castgraph.plans import inputs
+    from castgraph.sources import responses as log
+
+    assert _plan(log.credit_payloads(inputs.responses(spark, sf0001))).count("from_json(") == 1
