@@ -238,3 +238,20 @@ def test_movie_documents_keep_nested_credits_and_lenient_ids(spark, tmp_path):
     rows = {r.id: r for r in docs.select(json_integer(F.col("id")).alias("id"), "credits").collect()}
     assert rows[7].credits.cast[0].id == "5" and rows[7].credits.crew[0].job == "Director"
     assert rows[8].credits.cast == [] and rows[8].credits.crew is None
+
+
+def test_credit_outcomes_filed_retry_skipped_missing(spark):
+    resp = _log(spark, [
+        (1, "credits", 1, "2024-01", 0, 429, {"error": "rate_limited"}),
+        (2, "credits", 1, "2024-01", 5, 200, _credits(1)),
+        (3, "credits", 2, "2024-01", 0, 429, {"error": "rate_limited"}),
+        (3, "credits", 2, "2024-01", 0, 429, {"error": "rate_limited"}),
+        (4, "credits", 3, "2024-01", 0, 429, {"error": "rate_limited"}),
+        (5, "credits", 3, "2024-01", 1, 200, '{"id": 3, "cast": ['),
+        (6, "credits", 4, "2024-02", 0, 404, {"error": "missing"}),
+    ])
+    ids = spark.createDataFrame([("2024-01", 1), ("2024-01", 2), ("2024-01", 3), ("2024-01", 4), ("2024-01", 5)],
+                                "ingest_month string, movie_id long")
+    got = {r.movie_id: (r.outcome, r.attempts)
+           for r in ingest.credit_outcomes(ids, log.credit_payloads(resp), resp).collect()}
+    assert got == {1: ("filed", 2), 2: ("retry", 1), 3: ("skipped", 2), 4: ("missing", 0), 5: ("missing", 0)}
