@@ -255,3 +255,18 @@ def test_credit_outcomes_filed_retry_skipped_missing(spark):
     got = {r.movie_id: (r.outcome, r.attempts)
            for r in ingest.credit_outcomes(ids, log.credit_payloads(resp), resp).collect()}
     assert got == {1: ("filed", 2), 2: ("retry", 1), 3: ("skipped", 2), 4: ("missing", 0), 5: ("missing", 0)}
+
+
+def test_ingest_counts_and_waiting_pages(spark):
+    resp = _log(spark, [
+        (1, "discover", 1, "2024-01", 0, 200, {"results": [{"id": 1}, {"id": 1}, {"id": None}]}),
+        (2, "discover", 2, "2024-01", 0, 429, {"error": "rate_limited"}),
+        (3, "credits", 9, "2024-02", 0, 200, _credits(9)),
+    ])
+    landings = log.discover_landings(resp)
+    results = log.discover_results(landings)
+    counts = {r.ingest_month: (r.records_saved, r.distinct_movies, r.credits_saved) for r in ingest.ingest_counts(
+        results, ingest.distinct_movie_ids(results), log.credit_payloads(resp)).collect()}
+    assert counts == {"2024-01": (3, 1, 0), "2024-02": (0, 0, 1)}
+    status = ingest.month_run_status(resp, landings).collect()[0]
+    assert (status.pages_landed, status.pages_failed, status.pages_waiting, status.run_ok) == (1, 0, 1, True)
