@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castgraph.session import saved
+
 from castgraph.operators.vectors import dot
 
 
@@ -67,12 +69,12 @@ def train_actor_embeddings(edges: DataFrame, rank: int = 64, layers: int = 3, te
                            iterations: int = 10, seed: int = 7) -> DataFrame:
     """A learned, unit-length embedding per actor: (person_id, embedding array<float>)."""
     pairs = edges.select("movie_id", "person_id").distinct()
-    neighbours = (
+    neighbours = saved((
         pairs.join(pairs.select("movie_id", F.col("person_id").alias("co_star_id")), "movie_id")
         .filter(F.col("person_id") != F.col("co_star_id"))
         .groupBy("person_id", "co_star_id").agg(F.count(F.lit(1)).cast("double").alias("shared"))
-    ).checkpoint()
-    vectors = factorise(pairs, rank, iterations, seed).checkpoint()
+    ))
+    vectors = saved(factorise(pairs, rank, iterations, seed))
     for _ in range(layers):
-        vectors = attention_layer(vectors, neighbours, temperature).checkpoint()
+        vectors = saved(attention_layer(vectors, neighbours, temperature))
     return vectors.select("person_id", F.col("vec").cast("array<float>").alias("embedding"))

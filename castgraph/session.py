@@ -8,9 +8,11 @@ executor, or a restarted driver, can read what was written.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job here: adaptive execution re-plans joins and
 # coalesces small shuffles at run time, and splits skewed join partitions (a
@@ -28,26 +30,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
     Read from ``spark.checkpoint.dir``, or from the directory set with
-    ``SparkContext.setCheckpointDir``. Raises when neither is set: writing to
-    a machine-local folder would lose data when an executor goes away.
+    ``SparkContext.setCheckpointDir``. Only a session that runs in one process
+    may go without: it gets a temporary folder once. On a cluster this raises,
+    since a machine-local folder would lose data with its machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="castgraph-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as the checkpoint folder only when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = spark.sparkContext.getCheckpointDir() or fallback
-    return root.rstrip("/")
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
