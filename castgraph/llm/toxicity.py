@@ -79,7 +79,7 @@ class Landmarks:
         norm = np.sqrt(np.bincount(word, weight ** 2, len(landmarks)))
         self.table[letters, word] = weight / np.maximum(norm[word], 1e-9)
         self.known: dict[str, int] = {}
-        self.values = np.zeros((0, len(landmarks)), np.float32)
+        self.values = np.zeros((CACHED_WORDS + SENTENCE_WORDS_AT_ONCE, len(landmarks)), np.float32)
 
     def kernel(self, words: list[str]) -> np.ndarray:
         word, letters, weight = subsequences(words)
@@ -91,29 +91,26 @@ class Landmarks:
             out[word[starts]] = (sums / np.sqrt(np.add.reduceat(weight ** 2, starts))[:, None]) ** 2
         return out
 
-    def learn(self, words: set[str]) -> None:
+    def learn(self, new: list[str]) -> None:
         """Compute the values of new words; long ones take the best of their overlapping pieces."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known, self.values = {}, self.values[:0]
-        new = [w for w in words if w not in self.known]
-        parts = [self.values]
         for i in range(0, len(new), WORDS_AT_ONCE):
             some = new[i:i + WORDS_AT_ONCE]
             pieces = [[w[j:j + PIECE_CHARS] for j in range(0, max(1, len(w) - PIECE_CHARS // 2), PIECE_CHARS // 2)]
                       if len(w) > PIECE_CHARS else [w] for w in some]
             values = self.kernel([p for group in pieces for p in group])
-            parts.append(np.maximum.reduceat(values, np.cumsum([0, *map(len, pieces[:-1])])))
-        self.known.update(zip(new, range(len(self.values), len(self.values) + len(new))))
-        self.values = np.concatenate(parts)
+            at = len(self.known)
+            self.values[at:at + len(some)] = np.maximum.reduceat(values, np.cumsum([0, *map(len, pieces[:-1])]))
+            self.known.update(zip(some, range(at, at + len(some))))
 
     def sentences(self, text: str) -> Iterator[np.ndarray]:
         """Per sentence the closest that any of its words comes to each landmark."""
         words = words_of(text)
         for i in range(0, len(words), SENTENCE_WORDS_AT_ONCE):
             some = words[i:i + SENTENCE_WORDS_AT_ONCE]
-            missing = set(some).difference(self.known)
-            if missing:
-                self.learn(set(some))
+            distinct = set(some)
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            self.learn(list(distinct.difference(self.known)))
             places = np.fromiter(map(self.known.__getitem__, some), np.int64, len(some))
             ends = [j + 1 for j, w in enumerate(some[:-1]) if w[-1] in ".!?"]
             yield np.maximum.reduceat(self.values[places], [0, *ends])
