@@ -206,17 +206,18 @@ def actor_degree_stats(edges: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
-def approx_costar_counts(edges: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct co-stars per actor with a HyperLogLog++ sketch.
+def approx_costar_counts(edges: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct co-stars per actor with a HyperLogLog sketch.
 
     The sketch is merged map-side, so no (person, co-star) pair is ever
-    shuffled: each task sends one fixed-size sketch per person.
+    shuffled. It lists few co-stars exactly and only grows to its full
+    2 ** log_buckets registers for many, where the standard error is about 0.8%.
     """
     a = edges.select("movie_id", "person_id")
     b = edges.select("movie_id", F.col("person_id").alias("co_star_id"))
     other = F.when(F.col("co_star_id") != F.col("person_id"), F.col("co_star_id"))
     return a.join(b, "movie_id").groupBy("person_id").agg(
-        F.approx_count_distinct(other, relative_error).cast("long").alias("co_stars_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(other, log_buckets)).cast("long").alias("co_stars_estimate")
     )
 
 

@@ -22,7 +22,7 @@ from castgraph.plans import inputs
 from castgraph.session import new_work_dir
 from castgraph.sources import responses as log
 from castgraph.sources.tables import (new_version_id, publish, published_versions, read_current, read_table,
-                                      table_path, write_table, write_version)
+                                      read_or_empty, table_path, write_table, write_version)
 
 DEFAULT_RUN_DATE = dt.date(2025, 1, 1)
 DEFAULT_RUN_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -30,6 +30,11 @@ DEFAULT_SINCE = dt.date(2015, 1, 1)
 
 PAGE_COLUMNS = ["ingest_month", "page", "position", "movie_id", "title", "release_date",
                 "popularity", "vote_average", "vote_count"]
+PAGE_SCHEMA = ("position int, movie_id bigint, title string, release_date string, popularity double, vote_average double, "
+               "vote_count bigint, landed_at timestamp_ntz, response_id bigint, run string, ingest_month string, page bigint")
+LANDED_SCHEMA = "ingest_month string, page bigint, run string"
+PAYLOAD_SCHEMA = ("movie_id bigint, response_id bigint, requested_at timestamp_ntz, cast_entries int, crew_entries int, "
+                  "body string, ingest_month string")
 PAYLOAD_COLUMNS = ["ingest_month", "movie_id", "response_id", "requested_at", "cast_entries", "crew_entries"]
 
 
@@ -41,7 +46,8 @@ def land_pages(landings: DataFrame, root: str) -> str:
     A run is written partitioned by ingest_month and page into its own folder
     and published once complete. Readers see, for each (ingest_month, page),
     the rows of the latest run that landed it: a rerun replaces only the pages
-    it lands again, and nothing earlier is deleted.
+    it lands again, and nothing earlier is deleted. The list of landed pages is
+    written beside the results, as a page landed without any leaves no rows.
     """
     spark = landings.sparkSession
     rows = log.discover_results(landings)
@@ -51,6 +57,7 @@ def land_pages(landings: DataFrame, root: str) -> str:
     # (month, page) writes exactly one file per page, spread over all tasks
     (rows.repartition("ingest_month", "page").write.mode("errorifexists")
      .partitionBy("ingest_month", "page").parquet(f"{pages_root}/run={run}"))
+    landings.select("ingest_month", "page").distinct().write.parquet(f"{pages_root}/_landed/run={run}")
     publish(spark, pages_root, run)
     return run
 
@@ -62,9 +69,10 @@ def read_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     if versions is None:
         raise FileNotFoundError(f"no landed pages under {root}")
     runs = [r.version for r in versions.distinct().collect()]  # one row per landing run
-    landed = spark.read.option("basePath", pages_root).parquet(*[f"{pages_root}/run={r}" for r in runs])
+    rows = read_or_empty(spark, [f"{pages_root}/run={r}" for r in runs], PAGE_SCHEMA, pages_root)
+    landed = read_or_empty(spark, [f"{pages_root}/_landed/run={r}" for r in runs], LANDED_SCHEMA, f"{pages_root}/_landed")
     latest = landed.groupBy("ingest_month", "page").agg(F.max("run").alias("run"))
-    return landed.join(latest, ["ingest_month", "page", "run"], "left_semi").drop("run")
+    return rows.join(latest, ["ingest_month", "page", "run"], "left_semi").drop("run")
 
 
 def read_month_pages(spark: SparkSession, root: str, month: str) -> DataFrame:
@@ -72,13 +80,6 @@ def read_month_pages(spark: SparkSession, root: str, month: str) -> DataFrame:
     return read_landed_pages(spark, root).filter(F.col("ingest_month") == month)
 
 
-def _filed_keys(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return read_table(spark, root, "credit_payloads").select("ingest_month", "movie_id")
-    except Exception:  # nothing filed yet
-        return None
-
-
 def file_payloads(spark: SparkSession, payloads: DataFrame, root: str) -> int:
     """Append payloads whose (ingest_month, movie_id) is not filed yet; return how many.
 
@@ -86,9 +87,7 @@ def file_payloads(spark: SparkSession, payloads: DataFrame, root: str) -> int:
     a run resumed after a stop, files only what is still missing.
     """
     new = payloads.select(*PAYLOAD_COLUMNS, "body")
-    filed = _filed_keys(spark, root)
-    if filed is not None:
-        new = new.join(filed, ["ingest_month", "movie_id"], "left_anti")
+    new = new.join(read_filed_payloads(spark, root).select("ingest_month", "movie_id"), ["ingest_month", "movie_id"], "left_anti")
     staged = new.withColumn("_filed_at", F.current_timestamp().cast("timestamp_ntz"))
     # stage first: the count and the append then read the same rows
     stage_root = f"{root}/_staging/{new_version_id()}"
@@ -112,7 +111,8 @@ def _record_progress(spark: SparkSession, root: str, filed: int) -> None:
 
 
 def read_filed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "credit_payloads")
+    """All filed payloads; no rows when nothing was filed yet."""
+    return read_or_empty(spark, table_path(root, "credit_payloads"), PAYLOAD_SCHEMA)
 
 
 # -- queries ----------------------------------------------------------------

@@ -57,6 +57,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/castgraph/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Like ``saved``, but as Parquet: smaller for large tables, and read column by column."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +54,23 @@ def write_and_reload(spark: SparkSession, df: DataFrame, base: str, name: str,
     return read_table(spark, base, name)
 
 
+def read_or_empty(spark: SparkSession, paths: str | list[str], schema: str, base: str | None = None) -> DataFrame:
+    """Parquet files read with a declared schema; no rows when nothing was written there yet.
+
+    Only a missing path counts as nothing written. Any other read error is
+    raised, since taking it for an empty table would write everything again.
+    """
+    reader = spark.read.schema(schema)
+    if base:
+        reader = reader.option("basePath", base)
+    try:
+        return reader.parquet(*([paths] if isinstance(paths, str) else paths))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def new_version_id() -> str:
     """A fresh version name that sorts after every earlier one written by this clock."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -68,8 +86,10 @@ def published_versions(spark: SparkSession, root: str) -> DataFrame | None:
     """All published versions under ``root`` (column ``version``), or None when there is none."""
     try:
         return spark.read.text(f"{root.rstrip('/')}/_published").withColumnRenamed("value", "version")
-    except Exception:  # nothing published yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing published yet
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
