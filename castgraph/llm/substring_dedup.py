@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castgraph.llm.corpus import ordered_id, read, text_or_empty
-from castgraph.session import saved
+from castgraph.session import written
 
 LENGTH = 100
 #: An anchor is the string of this length with the smallest hash in a window of LENGTH bytes.
@@ -231,19 +231,18 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     anchors with very many surroundings are spread over tasks window by window.
     """
     found = _occurrences(rows)
-    repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("least"),
-                                           F.max("context").alias("most")).filter(F.col("n") > 1)
-    found = saved(found.join(repeated.select("anchor", (F.col("least") < F.col("most")).alias("varied")), "anchor"))
-    first = saved(found.groupBy("anchor", "context", "varied").agg(F.min(F.struct("id", "begin", "end")).alias("first")))
-    copies = found.join(first.select("anchor", "context", "first"), ["anchor", "context"]) \
+    repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("anchor")
+    found = written(found.join(repeated, "anchor"), "anchors")
+    first = written(found.groupBy("anchor", "context").agg(F.min(F.struct("id", "begin", "end")).alias("first")), "contexts")
+    copies = found.join(first, ["anchor", "context"]) \
         .filter(F.struct("id", "begin", "end") > F.col("first")).select("id", "begin", "end")
 
-    varied = first.filter("varied")
-    sizes = varied.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    sizes = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    varied = first.join(sizes, "anchor")
     buckets = max(1, varied.count() * 2 * LENGTH // SORTED_BYTES)
-    wanted = varied.join(sizes, "anchor").select(
+    wanted = varied.select(
         "first.*", (F.col("n") > HOT_CONTEXTS).alias("hot"), F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
-    texts = saved(_context_texts(rows, wanted))
+    texts = written(_context_texts(rows, wanted), "context-texts")
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         return repeated_windows(group["id"].to_numpy(), group["begin"].to_numpy(np.int64), list(group["text"]))
