@@ -20,7 +20,12 @@ from castgraph.session import saved
 #: At most so many labelled documents and sentences are learned from, chosen by a hash of the id.
 TRAIN_DOCS = 8_000
 TRAIN_SENTENCES = 60_000
-LANDMARKS = 32
+#: At most so many landmark words, COMMON of them taken for being common.
+LANDMARKS = 96
+COMMON = 16
+#: A word is telling if it marks so many toxic documents that no other landmark does, and so many more than chance.
+MIN_MARKED = 3
+MIN_EXCESS = 1.0
 THRESHOLD = 0.3
 
 LETTERS = 32
@@ -87,8 +92,8 @@ class Landmarks:
         if len(word):
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             sums = np.add.reduceat(self.table[letters] * weight[:, None].astype(np.float32), starts)
-            # Squared, which is a kernel too, so that words alike only in part count less.
-            out[word[starts]] = (sums / np.sqrt(np.add.reduceat(weight ** 2, starts))[:, None]) ** 2
+            # To the fourth power, which is a kernel too, so that words alike only in part count less.
+            out[word[starts]] = (sums / np.sqrt(np.add.reduceat(weight ** 2, starts))[:, None]) ** 4
         return out
 
     def learn(self, new: list[str]) -> None:
@@ -136,20 +141,44 @@ class Model(NamedTuple):
         return margin
 
 
-def choose_landmarks(train: DataFrame, count: int = LANDMARKS) -> list[str]:
-    """The words that tell toxic from other documents best, filled up with the most common ones.
+def telling_words(words: list[str], sets: list[np.ndarray], toxic: np.ndarray, count: int) -> list[str]:
+    """The words that tell toxic documents best, chosen one after another.
 
-    Words at least half as telling as the best one count; weaker ones are mostly chance.
+    ``sets`` has the places in ``toxic`` of the documents that hold each word. A
+    document that holds n of the words chosen so far counts 1 / (n + 1), so that
+    the marks of a small language, or of a rare kind of toxicity, get their turn.
     """
+    owner, places = np.repeat(np.arange(len(words)), list(map(len, sets))), np.concatenate(sets)
+    weight, held, telling = np.ones(len(toxic)), np.zeros(len(toxic)), []
+    able = np.bincount(owner, toxic[places], len(words)) >= MIN_MARKED
+    while len(telling) < count:
+        docs = np.bincount(owner, weight[places], len(words))
+        marked = np.bincount(owner, (weight * toxic)[places], len(words))
+        excess = np.where(able, (marked - docs * np.average(toxic, weights=weight)) / np.sqrt(docs + 1), 0)
+        best = int(excess.argmax())
+        if excess[best] < MIN_EXCESS:
+            break
+        telling.append(words[best])
+        able[best] = False
+        held[sets[best]] += 1
+        weight = 1 / (held + 1)
+    return telling
+
+
+def choose_landmarks(train: DataFrame, count: int = LANDMARKS, common: int = COMMON) -> list[str]:
+    """The words that tell toxic from other documents, and the most common ones."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,24})"), F.lit(1)))
-    seen = train.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("docs"), F.sum("toxic").alias("toxic"))
-    rate = train.agg(F.avg("toxic")).first()[0] or 0.0
-    excess = (F.col("toxic") - F.col("docs") * rate) / F.sqrt(F.col("docs") + 1.0)
-    best = seen.select("word", excess.alias("excess")).orderBy(F.desc("excess"), "word").limit(count // 2).collect()
-    telling = [r.word for r in best if r.excess >= best[0].excess / 2]
-    common = seen.filter(~F.col("word").isin(telling)).orderBy(F.desc("docs"), "word").limit(count - len(telling))
-    return telling + [r.word for r in common.collect()]
+    train = saved(train.select(F.monotonically_increasing_id().alias("doc"), "toxic", words.alias("words")))
+    labels = train.select("doc", "toxic").toPandas().sort_values("doc")
+    seen = saved(train.select("doc", "toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("docs"), F.sum("toxic").alias("marked"), F.collect_list("doc").alias("sets")))
+    # No word can pass that is not above chance among all documents by so much as one document.
+    able = seen.filter((F.col("marked") >= MIN_MARKED) & (F.col("marked") >= F.col("docs") * float(labels["toxic"].mean()) + 1))
+    able = able.select("word", "sets").orderBy("word").collect()
+    sets = [np.searchsorted(labels["doc"].to_numpy(), r.sets) for r in able]
+    telling = telling_words([r.word for r in able], sets, labels["toxic"].to_numpy(), count - common) if able else []
+    usual = seen.filter(~F.col("word").isin(telling)).orderBy(F.desc("docs"), "word").limit(common)
+    return telling + [r.word for r in usual.select("word").collect()]
 
 
 def train_model(labelled: DataFrame, train_docs: int = TRAIN_DOCS, train_sentences: int = TRAIN_SENTENCES) -> Model | None:

@@ -159,6 +159,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert got[900].score > max(got[901].score, got[902].score)
 
 
+def test_rare_toxic_words_become_landmarks_beside_common_ones(spark):
+    # Made-up words: one marks 60 toxic documents, the other only 6.
+    marks = ["nitwit"] * 60 + ["zorvik"] * 6 + [""] * 240
+    rows = [(f"{sentence(i, 20)} {mark}", int(bool(mark))) for i, mark in enumerate(marks)]
+    chosen = toxicity.choose_landmarks(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"nitwit", "zorvik"} <= set(chosen[:-toxicity.COMMON])
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     labels = none.select("doc_id", F.lit(1).alias("toxic"))
