@@ -110,20 +110,32 @@ def text_regions(lengths: list[int], window: int = WINDOW_LINES) -> list[tuple[i
     return [(i, filled.index(False, i)) for i in starts]
 
 
+def article_bounds(own: list[int], whole: list[int], window: int = WINDOW_LINES) -> tuple[int, int]:
+    """The first line of the article and the one after its last, from text lengths without and with links."""
+    regions = text_regions(own, window)
+    if not regions:
+        return 0, 0
+    best = max(range(len(regions)), key=lambda i: sum(own[slice(*regions[i])]))
+    balance = [0, *accumulate(2 * text - all_text for text, all_text in zip(own, whole))]
+    begin = min((first for first, _ in reversed(regions[:best + 1])), key=balance.__getitem__)
+    return begin, max((last for _, last in regions[best:]), key=balance.__getitem__)
+
+
 def main_text(html: str | None, window: int = WINDOW_LINES) -> str:
     """The page's main text, its blocks separated by an empty line.
 
-    Of a page that marks its article, all text regions inside are kept;
-    otherwise the region with the most text. Null, empty and text-free pages
-    give an empty text.
+    Of a page that marks its article, every line inside is kept. Otherwise text
+    surges where the article begins and dives where it ends. Further regions
+    belong to the one with the most text if they hold more text than the lines
+    up to them hold links, and every line from the first to the last stays,
+    lists of links included. Null, empty and text-free pages give an empty text.
     """
     lines = page_lines(html or "")
-    marked = [line for line in lines if line[2]]
-    regions = text_regions([own for _, own, _ in marked or lines], window)
-    if not marked:
-        regions = sorted(regions, key=lambda r: -sum(own for _, own, _ in lines[slice(*r)]))[:1]
-    kept = [text for region in regions for text, _, _ in (marked or lines)[slice(*region)]]
-    return "\n\n".join(kept)
+    marked = [text for text, _, inside in lines if inside]
+    if marked:
+        return "\n\n".join(marked)
+    begin, end = article_bounds([own for _, own, _ in lines], [len(text) for text, _, _ in lines], window)
+    return "\n\n".join(text for text, _, _ in lines[begin:end])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -141,6 +141,16 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert main_text.main_text(None) == main_text.main_text("<p></p>") == ""
 
 
+def test_main_text_keeps_lists_of_links_within_the_article():
+    sources = "".join(f"<li><a href=/{i}>Source {i}</a>" for i in range(5))
+    text = "<p>Some words of the article that go on for a while, and then for a while more."
+    whole = [text[3:], *(f"Source {i}" for i in range(5)), text[3:]]
+    menu = "<div><a href=/>Home page of this site</a></div>" * 6
+    assert main_text.main_text(f"<body>{menu}{text}<ul>{sources}</ul>{text}{menu}<div>(c) us</div>").split("\n\n")[-7:] == whole
+    assert main_text.main_text(f"{menu}<article>{text}<ul>{sources}</ul>{text}<ul>{sources}</ul></article>{menu}").split("\n\n") \
+        == whole + whole[1:6]
+
+
 def test_toxicity_on_held_out_documents(spark):
     insults = ["blockhead", "nitwit"]
     rows, labels = [], []
