@@ -35,8 +35,20 @@ SIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
     "related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+LABEL = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 MAIN_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+_CELL_ENDS = frozenset("td th tr tbody tfoot thead".split())
+#: Elements whose end tag may be missing, and the tags that then begin after them.
+IMPLIED_ENDS = {
+    "p": LINE_TAGS - {"body", "caption", "html", "tr"}, "li": frozenset(("li",)),
+    "dd": frozenset(("dd", "dt")), "dt": frozenset(("dd", "dt")),
+    "td": _CELL_ENDS, "th": _CELL_ENDS, "tr": _CELL_ENDS - {"td", "th"},
+}
+#: Elements with items or cells of their own, which do not end those around them.
+NESTING_TAGS = frozenset("dl menu ol table ul".split())
+#: End tags that also end an open element without one. A stray </p> ends nothing.
+PARENT_TAGS = (LINE_TAGS | MAIN_TAGS | _CELL_ENDS) - {"p"}
 
 
 def _is_side(tag: str, attributes: str, in_main: bool) -> bool:
@@ -44,7 +56,9 @@ def _is_side(tag: str, attributes: str, in_main: bool) -> bool:
         return False
     if tag in SIDE_TAGS and not (tag == "header" and in_main):
         return True
-    labels = " ".join(LABEL.findall(attributes)).lower()
+    # The id of a heading or of an article's section repeats its title, which can be about anything.
+    titled = tag in HEADINGS or (tag == "section" and in_main)
+    labels = " ".join(value for name, value in LABEL.findall(attributes) if not (titled and name.lower() == "id")).lower()
     return bool(labels) and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels))
 
 
@@ -54,6 +68,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     texts: list[str] = []
     own = links = mains = 0
     side, depth = "", 0  # the element being left out, and how many of its name are open
+    within: list[str] = []  # the elements open inside it, if its end tag may be missing
 
     def finish() -> None:
         nonlocal own
@@ -78,7 +93,20 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if not tag:
             continue
         ends = bool(found["end"])
-        if side:
+        if side in IMPLIED_ENDS:
+            if ends and tag in within:
+                del within[len(within) - 1 - within[::-1].index(tag):]
+                continue
+            if ends and tag == side:
+                side = ""
+                continue
+            if tag in PARENT_TAGS if ends else tag in IMPLIED_ENDS[side] and NESTING_TAGS.isdisjoint(within):
+                side = ""  # and the tag counts as any other
+            else:
+                if not ends and tag not in VOID_TAGS:
+                    within.append(tag)
+                continue
+        elif side:
             if tag == side:
                 depth += -1 if ends else 1
                 side = side if depth else ""
@@ -97,6 +125,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         elif not ends and tag not in VOID_TAGS and _is_side(tag, found["attributes"], mains > 0):
             finish()
             side, depth = tag, 1
+            within.clear()
     add(html[at:])
     finish()
     return lines

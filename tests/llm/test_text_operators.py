@@ -151,6 +151,13 @@ def test_main_text_keeps_lists_of_links_within_the_article():
         == whole + whole[1:6]
 
 
+def test_main_text_ends_left_out_elements_without_end_tag():
+    page = ("<article><p class=ad>Buy <b>this</b><p>One<ul><li class=promo>Buy<ul><li>that</ul><li>Two</ul><ul><li class=ad>Buy</ul>Three"
+            "<table><tr><td class=ad>Buy<td>Four<tr class=ad><td>Buy</table><h2 id=related-work>Five</h2>"
+            "<section id='search-results'>Six</section><section class=related>More</section></article>")
+    assert main_text.main_text(page).split("\n\n") == ["One", "Two", "Three", "Four", "Five", "Six"]
+
+
 def test_toxicity_on_held_out_documents(spark):
     insults = ["blockhead", "nitwit"]
     rows, labels = [], []
