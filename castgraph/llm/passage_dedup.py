@@ -1,9 +1,11 @@
-"""Removal of passages that an earlier document holds, by hashing lines and their sentences."""
+"""Removal of passages that an earlier document holds, by hashing short pieces of lines."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import takewhile
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -12,19 +14,75 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castgraph.llm.corpus import ordered_id, read, text_or_empty
+from castgraph.session import saved
 
 #: Fewer repeated words in a row are ordinary phrases, headings or notices.
 MIN_WORDS = 20
-UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
+#: A line is cut where the hash of two neighbouring words is the least among so many on either side.
+CUT_REACH = 4
+#: Pieces of more words, such as one word over and over, have no such place inside and are cut into even parts.
+LONG_PIECE, PART_WORDS = 64, 16
+#: How far a match is followed beyond its pieces; these are much shorter.
+CONTEXT_CHARS = 800
+WORD = re.compile(r"\S+")
+
+
+def cuts(words: list[str], reach: int = CUT_REACH) -> np.ndarray:
+    """Where a line's pieces begin. Only the words nearby decide, so a passage is cut alike wherever it stands."""
+    one = np.array([crc32(w.encode("utf-8", "replace")) for w in words], np.uint64)
+    pair = ((one[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ one[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(16)
+    if len(pair) <= 2 * reach:
+        return np.zeros(1, np.int64)
+    around = np.lib.stride_tricks.sliding_window_view(pair, 2 * reach + 1)
+    begins = np.concatenate([[0], np.flatnonzero(around.argmin(axis=1) == reach) + reach + 1])
+    ends = np.append(begins[1:], len(words))
+    parts = [np.arange(b, e, PART_WORDS) for b, e in zip(begins, ends) if e - b > LONG_PIECE]
+    return np.unique(np.concatenate([begins, *parts]))
 
 
 def text_units(texts: Iterator[str]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Per sentence of every line: text number, begin, end, words and a hash of its normal form."""
+    """Per piece of every line: text number, begin, end, words and a hash of its normal form."""
     for number, text in enumerate(texts):
-        for unit in UNIT.finditer(text):
-            words = unit[0].lower().split()
-            if words:
-                yield number, unit.start(), unit.end(), len(words), xxhash.xxh3_128_intdigest(" ".join(words))
+        at = 0
+        for line in text.split("\n"):
+            found = list(WORD.finditer(line))
+            if found:
+                words = [w[0].lower() for w in found]
+                starts = cuts(words).tolist()
+                for i, j in zip(starts, [*starts[1:], len(words)]):
+                    yield (number, at + found[i].start(), at + found[j - 1].end(), j - i,
+                           xxhash.xxh3_128_intdigest(" ".join(words[i:j]).encode("utf-8", "replace")))
+            at += len(line) + 1
+
+
+def shared_words(own: str, other: str, backwards: bool) -> list[tuple[int, int]]:
+    """Begin and end of the words of ``own`` that ``other`` shares, from the begin on or back from the end."""
+    step = -1 if backwards else 1
+    pairs = zip(list(WORD.finditer(own))[::step], other.lower().split()[::step])
+    return [w.span() for w, _ in takewhile(lambda p: p[0][0].lower() == p[1], pairs)]
+
+
+def joined_passages(runs: pd.DataFrame, min_words: int) -> pd.DataFrame:
+    """One document's runs, each with the shared words around it; those that then overlap become one passage."""
+    out: list[dict] = []
+    for r in runs.sort_values("begin").itertuples():
+        origin = r.begin - len(r.own_before)
+        around = {(origin + b, origin + e) for b, e in shared_words(r.own_before, r.first_before, True)}
+        around |= {(r.end + b, r.end + e) for b, e in shared_words(r.own_after, r.first_after, False)}
+        if r.words + len(around) < min_words:
+            continue
+        new = {"begin": min([r.begin, *(b for b, _ in around)]), "end": max([r.end, *(e for _, e in around)]),
+               "cores": [(r.begin, r.end, r.words)], "around": around, "first_id": r.first_id}
+        while out and new["begin"] < out[-1]["end"]:
+            last = out.pop()
+            new = {"begin": min(last["begin"], new["begin"]), "end": max(last["end"], new["end"]), "cores": last["cores"] + new["cores"],
+                   "around": last["around"] | new["around"], "first_id": min(last["first_id"], new["first_id"])}
+        out.append(new)
+    rows = []
+    for p in out:
+        inside = sum(any(b <= at < e for b, e, _ in p["cores"]) for at, _ in p["around"])
+        rows.append((runs["id"].iloc[0], p["begin"], p["end"], sum(n for _, _, n in p["cores"]) + len(p["around"]) - inside, p["first_id"]))
+    return pd.DataFrame(rows, columns=["id", "begin", "end", "words", "first_id"])
 
 
 def units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -52,27 +110,51 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage to remove: ``begin`` and ``end`` in the original text, ``words``, ``first_id``.
 
-    A sentence of a line repeats when the same words, whatever their case and
+    A piece of a line repeats when the same words, whatever their case and
     spacing, come earlier: in a document with a smaller id or further up. The
-    earliest occurrence stays. Repeated sentences in a row form a passage, which
-    counts from ``min_words`` words on; ``first_id`` is the smallest id that a
-    sentence of it came from. Grouping combines equal sentences before the
-    shuffle, and adaptive execution splits the join on very common ones.
+    earliest occurrence stays. Repeated pieces in a row form a passage, which is
+    followed word by word beyond its first and last piece for as long as the
+    earlier occurrence has the same words, and counts from ``min_words`` words
+    on; ``first_id`` is the smallest id that a piece of it came from. Grouping
+    combines equal pieces before the shuffle, and adaptive execution splits the
+    join on very common ones.
 
     Null and empty texts have no passages. Rows that repeat an id are one
     document. Documents without an id come last and are reported with a null id.
     """
     found = units(docs, id_col, text_col)
-    first = found.groupBy("h1", "h2").agg(F.min(F.struct("id", "unit")).alias("first"), F.count(F.lit(1)).alias("n")) \
-        .filter(F.col("n") > 1).select("h1", "h2", F.col("first.id").alias("first_id"), F.col("first.unit").alias("first_unit"))
-    repeats = found.join(first, ["h1", "h2"]).filter((F.col("id") != F.col("first_id")) | (F.col("unit") != F.col("first_unit"))) \
-        .select("id", "unit", "begin", "end", "words", "first_id").distinct()
+    first = found.groupBy("h1", "h2").agg(F.min(F.struct("id", "unit", "begin", "end")).alias("first"), F.count(F.lit(1)).alias("n")) \
+        .filter(F.col("n") > 1).select("h1", "h2", "first")
+    repeats = found.join(first, ["h1", "h2"]).filter((F.col("id") != F.col("first.id")) | (F.col("unit") != F.col("first.unit"))) \
+        .select("id", "unit", "begin", "end", "words", "first").distinct()
     row = F.row_number().over(Window.partitionBy("id").orderBy("unit"))
-    return (repeats.withColumn("run", F.col("unit") - row).groupBy("id", "run")
-            .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.min("first_id").alias("first_id"))
-            .filter(F.col("words") >= min_words)
-            .select(F.when(F.col("id") != 2**63 - 1, F.col("id")).alias(id_col), "begin", "end", "words", "first_id"))
+    runs = saved(repeats.withColumn("run", F.col("unit") - row).groupBy("id", "run").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("words").alias("words"),
+        F.min("first.id").alias("first_id"), F.min_by("first", "unit").alias("head"), F.max_by("first", "unit").alias("tail")))
+    return followed(runs, docs, id_col, text_col, min_words).select(
+        F.when(F.col("id") != 2**63 - 1, F.col("id")).alias(id_col), "begin", "end", "words", "first_id")
+
+
+def followed(runs: DataFrame, docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """The passages that ``runs`` make with the words around them that their earlier occurrence shares."""
+    places = {"own_before": ("id", "begin", True), "own_after": ("id", "end", False),
+              "first_before": ("head.id", "head.begin", True), "first_after": ("tail.id", "tail.end", False)}
+    wanted = runs.select(F.explode(F.array(*(
+        F.struct(F.col(i).alias("id"), F.col(at).alias("at"), F.lit(back).alias("back")) for i, at, back in places.values()
+    ))).alias("w")).select("w.*").distinct()
+    texts = docs.select(ordered_id(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    start = F.greatest(F.col("at") - CONTEXT_CHARS, F.lit(0))
+    around = F.when(F.col("back"), F.substring("text", start + 1, F.col("at") - start)) \
+        .otherwise(F.substring("text", F.col("at") + 1, F.lit(CONTEXT_CHARS)))
+    # Rows that repeat an id are one document; the least text stands for them.
+    near = saved(wanted.join(texts, "id").select("id", "at", "back", around.alias("near"))
+                 .groupBy("id", "at", "back").agg(F.min("near").alias("near")))
+    for name, (doc, at, back) in places.items():
+        side = near.filter(F.col("back") == back).select(F.col("id").alias("_id"), F.col("at").alias("_at"), F.col("near").alias(name))
+        runs = runs.join(side, (F.col(doc) == F.col("_id")) & (F.col(at) == F.col("_at"))).drop("_id", "_at")
+
+    return runs.select("id", "begin", "end", "words", "first_id", *places).groupBy("id").applyInPandas(
+        lambda one: joined_passages(one, min_words), "id bigint, begin int, end int, words bigint, first_id bigint")
 
 
 def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

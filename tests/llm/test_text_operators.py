@@ -119,6 +119,14 @@ def test_repeated_passages_keep_offsets(docs):
     assert kept[11] == [] and all(TEXTS[9][p.begin:].startswith(p.text) for p in kept[9])
 
 
+def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
+    passages = [sentence(1000 + i, 60).rstrip(".") for i in range(20)]
+    texts = [f"{sentence(i, 25)[:-1]} {passages[i % 20]} {sentence(500 + i, 25)}" for i in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: texts[r.doc_id][r.begin:r.end] for r in passage_dedup.repeated_passages(rows).collect()}
+    assert got == {20 + i: p for i, p in enumerate(passages)}
+
+
 def test_ids_and_counts_equal_the_library(docs):
     rules = encoding.definition()
     library = Tokenizer.from_str(rules)
