@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castgraph.session import saved
+from castgraph.operators.common import HOT_KEY_ROWS, salted_join
+from castgraph.session import saved, written
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -35,3 +36,25 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         down = up.join(least, "node").select(F.col("low").alias("node"), "root").unionByName(least)
         now = saved(down.distinct().withColumnRenamed("root", "low"))
     return now.groupBy("node").agg(F.min("low").alias("component"))
+
+
+def collaboration_groups(persons: DataFrame, edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Everyone's group: the people linked by shared movies, over any number of steps.
+
+    A movie links each of its cast to the member with the smallest id, which
+    joins them as well as all pairs would. People are the distinct ids of
+    ``persons`` and ``edges``; those who share no movie form a group of one. The
+    main network may hold nearly everyone, so its size is handed out in several
+    tasks. Null ids and edges with a null end are ignored.
+
+    Returns ``person_id``, ``group_id`` (the group's smallest id) and ``group_size``.
+    """
+    edges = edges.select("person_id", "movie_id").dropna()
+    first = edges.groupBy("movie_id").agg(F.min("person_id").alias("first_id"))
+    links = edges.join(first, "movie_id").select("person_id", "first_id").distinct()
+    groups = connected_components(links, "person_id", "first_id")
+    people = persons.select(F.col("id").alias("person_id")).unionByName(edges.select("person_id")).dropna().distinct()
+    members = written(people.join(groups.withColumnRenamed("node", "person_id"), "person_id", "left").select(
+        "person_id", F.coalesce("component", "person_id").alias("group_id")), "collaboration-groups")
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return salted_join(sizes, members, "group_id", "person_id", hot_rows).select("person_id", "group_id", "group_size")

@@ -16,11 +16,12 @@ than x" holds exactly when they differ or x is not that one co-star.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castgraph.functions.columns import iso_date
 from castgraph.operators.common import HOT_KEY_ROWS, distinct_non_null, salted_join, top_k_per_key
+from castgraph.session import written
 
 
 def edge_pairs(acted_in: DataFrame) -> DataFrame:
@@ -302,3 +303,32 @@ def career_spans(edges: DataFrame, movies: DataFrame, unknown_date: str = "1900-
         F.min("released").alias("first_release"),
         F.max("released").alias("last_release"),
     )
+
+
+def recast_movies(edges: DataFrame) -> DataFrame:
+    """For every person in every movie, the best replacement by network overlap who is not in that movie.
+
+    Candidates are ranked per person as in :func:`alternatives_by_id`. A movie's
+    cast can take at most as many of the first ranks as it has other members, so
+    each person's list is kept as long as their largest cast and no longer. The
+    replacement holds the first rank that nobody of the cast holds.
+
+    ``edges`` must hold distinct pairs. Columns: movie_id, person_id,
+    replacement_id, similarity_score (both null without such a candidate).
+    """
+    casts = edges.groupBy("movie_id").agg(F.count(F.lit(1)).alias("cast"))
+    needed = edges.join(casts, "movie_id").groupBy(F.col("person_id").alias("target_id")).agg(F.max("cast").alias("needed"))
+    scores = qualifying_movies(edges, None).groupBy("target_id", "candidate_id").agg(F.count(F.lit(1)).alias("similarity_score"))
+    order = Window.partitionBy("target_id").orderBy(F.col("similarity_score").desc(), F.col("candidate_id").asc())
+    ranked = written(scores.withColumn("rank", F.row_number().over(order)).join(needed, "target_id")
+                     .filter(F.col("rank") <= F.col("needed")).drop("needed"), "ranked-alternatives")
+    # ranks taken by the cast: as long as they run 1, 2, 3 ... without a gap, the next one may be free
+    taken = co_star_rows(edges, None).join(
+        ranked.select("target_id", F.col("candidate_id").alias("co_star_id"), "rank"), ["target_id", "co_star_id"])
+    in_turn = F.row_number().over(Window.partitionBy("target_id", "movie_id").orderBy("rank"))
+    first = taken.withColumn("_turn", in_turn).groupBy("target_id", "movie_id").agg(
+        F.count_if(F.col("rank") == F.col("_turn")).alias("_without_gap"))
+    rows = edges.select(F.col("person_id").alias("target_id"), "movie_id").join(first, ["target_id", "movie_id"], "left") \
+        .select("target_id", "movie_id", (F.coalesce("_without_gap", F.lit(0)) + 1).cast("int").alias("rank"))
+    return rows.join(ranked, ["target_id", "rank"], "left").select(
+        "movie_id", F.col("target_id").alias("person_id"), F.col("candidate_id").alias("replacement_id"), "similarity_score")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from castgraph.operators import names
 from castgraph.operators import results as res
 from castgraph.operators import traverse as tr
 from castgraph.operators import vectors as vec
@@ -31,6 +32,11 @@ def resolve_targets(spark: SparkSession, base: str) -> DataFrame:
     return _resolved(spark, base)
 
 
+def match_requested_names(spark: SparkSession, base: str, max_distance: int = names.MAX_DISTANCE) -> DataFrame:
+    """Stored people whose names nearly equal a requested name: other case, stray spaces or typing errors."""
+    return names.match_names(inputs.lookup_targets(spark, base), inputs.graph_persons(spark, base), max_distance)
+
+
 def co_star_pairs(spark: SparkSession, base: str) -> DataFrame:
     return tr.co_star_pairs(_edges(spark, base), _resolved(spark, base))
 
