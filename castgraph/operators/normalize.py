@@ -8,6 +8,8 @@ entry from the earliest month, then the earliest position, names its role.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,17 +171,18 @@ def incoming_edges(acted_in: DataFrame) -> DataFrame:
     return acted_in.select("person_id", "movie_id", F.col("role_details").alias("character"))
 
 
-def attach_credits(results: DataFrame, payloads: DataFrame) -> DataFrame:
+def attach_credits(results: DataFrame, payloads: DataFrame, fields: Sequence[str] = ("title", "release_date")) -> DataFrame:
     """Each movie discovered in a month paired with that month's filed credits, nested.
 
     A movie on several pages of a month is taken from the smallest page, then
     position. ``credits`` is struct<cast, crew> with lists in payload order and
-    null when nothing was filed that month.
+    null when nothing was filed that month. ``fields`` names what else to keep
+    of the landed result.
     """
     movies = first_per_key(
         results.filter(F.col("movie_id").isNotNull()),
         ["ingest_month", "movie_id"], [F.col("page").asc(), F.col("position").asc()],
-    ).select("ingest_month", "movie_id", "title", "release_date")
+    ).select("ingest_month", "movie_id", *fields)
     cast = F.transform(
         F.from_json("cast", schemas.CAST_ENTRIES),
         lambda e: F.struct(json_integer(e["id"]).alias("id"), e["character"].alias("character")),
