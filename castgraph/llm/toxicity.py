@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -31,12 +31,15 @@ THRESHOLD = 0.3
 LETTERS = 32
 GAP_WEIGHT = 0.5
 MAX_SPAN = 5
+SKIP_BITS = MAX_SPAN.bit_length()
 #: Places of the second and third letter after the first: all subsequences of three letters within the span.
 STEPS = list(combinations(range(1, MAX_SPAN), 2))
 PIECE_CHARS = 24
-CACHED_WORDS = 200_000
-WORDS_AT_ONCE = 20_000
-SENTENCE_WORDS_AT_ONCE = 100_000
+#: A word that comes less close to a landmark than this is not like it at all.
+CLOSE = 0.005
+CACHED_WORDS = 300_000
+WORDS_AT_ONCE = 5_000
+SENTENCE_WORDS_AT_ONCE = 50_000
 
 #: Signs that stand for a letter.
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
@@ -62,17 +65,21 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Each skipped character halves the weight, so an inserted character or an
     omitted letter changes a word's subsequences only in part.
     """
-    codes = _codes([w.translate(LOOKALIKES) for w in words])
+    codes = _codes(" ".join(words).translate(LOOKALIKES).split(" "))
     width = codes.shape[1] - MAX_SPAN + 1
-    first, keys, weights = codes[:, :width], [], []
+    first, keys = codes[:, :width], []
     row = np.arange(len(words))[:, None] * LETTERS ** 3
     for second, third in STEPS:
         a, b = codes[:, second:second + width], codes[:, third:third + width]
         fine = (first >= 0) & (a >= 0) & (b >= 0)
-        keys.append((row + (first * LETTERS + a) * LETTERS + b)[fine])
-        weights.append(np.full(len(keys[-1]), GAP_WEIGHT ** (third - 2)))
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return found // LETTERS ** 3, found % LETTERS ** 3, np.bincount(place, np.concatenate(weights), len(found))
+        # the number of skipped characters goes into the lowest digits, so that one plain sort is enough
+        keys.append(((row + (first * LETTERS + a) * LETTERS + b)[fine] << SKIP_BITS) + (third - 2))
+    found = np.concatenate(keys)
+    found.sort()
+    found, skipped = found >> SKIP_BITS, found & (1 << SKIP_BITS) - 1
+    starts = np.flatnonzero(np.diff(found, prepend=-1))
+    weights = np.add.reduceat((GAP_WEIGHT ** np.arange(MAX_SPAN))[skipped], starts) if len(starts) else np.zeros(0)
+    return found[starts] // LETTERS ** 3, found[starts] % LETTERS ** 3, weights
 
 
 class Landmarks:
@@ -80,45 +87,75 @@ class Landmarks:
 
     def __init__(self, landmarks: list[str]):
         word, letters, weight = subsequences(landmarks)
-        self.table = np.zeros((LETTERS ** 3, len(landmarks)), np.float32)
         norm = np.sqrt(np.bincount(word, weight ** 2, len(landmarks)))
-        self.table[letters, word] = weight / np.maximum(norm[word], 1e-9)
+        # Few landmarks share a subsequence: the table lists them, one stretch per subsequence.
+        order = np.argsort(letters, kind="stable")
+        self.landmark, self.weight = word[order], (weight / np.maximum(norm[word], 1e-9))[order]
+        self.counts = np.bincount(letters, minlength=LETTERS ** 3)
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.size = len(landmarks)
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.values = np.zeros((CACHED_WORDS + SENTENCE_WORDS_AT_ONCE, len(landmarks)), np.float32)
+        self.ends, self.near, self.value = (np.zeros(1, kind) for kind in (np.int64, np.int16, np.float32))
 
     def kernel(self, words: list[str]) -> np.ndarray:
         word, letters, weight = subsequences(words)
-        out = np.zeros((len(words), self.table.shape[1]), np.float32)
-        if len(word):
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            sums = np.add.reduceat(self.table[letters] * weight[:, None].astype(np.float32), starts)
-            # To the fourth power, which is a kernel too, so that words alike only in part count less.
-            out[word[starts]] = (sums / np.sqrt(np.add.reduceat(weight ** 2, starts))[:, None]) ** 4
-        return out
+        norm = np.sqrt(np.bincount(word, weight ** 2, len(words)))
+        counts = self.counts[letters]
+        each = np.repeat(np.arange(len(letters)), counts)
+        place = np.arange(len(each)) + np.repeat(self.starts[letters] - np.cumsum(counts) + counts, counts)
+        sums = np.bincount(word[each] * self.size + self.landmark[place], weight[each] * self.weight[place], len(words) * self.size)
+        alike = sums.reshape(len(words), self.size) / np.maximum(norm, 1e-9)[:, None]
+        # To the fourth power, which is a kernel too, so that words alike only in part count less.
+        return np.square(np.square(alike))
 
     def learn(self, new: list[str]) -> None:
-        """Compute the values of new words; long ones take the best of their overlapping pieces."""
+        """Note which landmarks new words come close to; long ones take the best of their overlapping pieces."""
+        ends, near, value = [self.ends], [self.near], [self.value]
         for i in range(0, len(new), WORDS_AT_ONCE):
             some = new[i:i + WORDS_AT_ONCE]
             pieces = [[w[j:j + PIECE_CHARS] for j in range(0, max(1, len(w) - PIECE_CHARS // 2), PIECE_CHARS // 2)]
                       if len(w) > PIECE_CHARS else [w] for w in some]
             values = self.kernel([p for group in pieces for p in group])
-            at = len(self.known)
-            self.values[at:at + len(some)] = np.maximum.reduceat(values, np.cumsum([0, *map(len, pieces[:-1])]))
-            self.known.update(zip(some, range(at, at + len(some))))
-
-    def sentences(self, text: str) -> Iterator[np.ndarray]:
+            values = np.maximum.reduceat(values, np.cumsum([0, *map(len, pieces[:-1])]))
+            word, landmark = np.nonzero(values >= CLOSE)
+            ends.append(ends[-1][-1] + np.cumsum(np.bincount(word, minlength=len(some))))
+            near.append(landmark.astype(np.int16))
+            value.append(values[word, landmark].astype(np.float32))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.ends, self.near, self.value = map(np.concatenate, (ends, near, value))
+
+    def closest(self, words: list[str], begins: list[int]) -> np.ndarray:
         """Per sentence the closest that any of its words comes to each landmark."""
-        words = words_of(text)
-        for i in range(0, len(words), SENTENCE_WORDS_AT_ONCE):
-            some = words[i:i + SENTENCE_WORDS_AT_ONCE]
-            distinct = set(some)
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            self.learn(list(distinct.difference(self.known)))
-            places = np.fromiter(map(self.known.__getitem__, some), np.int64, len(some))
-            ends = [j + 1 for j, w in enumerate(some[:-1]) if w[-1] in ".!?"]
-            yield np.maximum.reduceat(self.values[places], [0, *ends])
+        if len(self.known) > CACHED_WORDS:
+            self.forget()
+        self.learn(list(set(words).difference(self.known)))
+        places = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        # entry 0 of near and value is never used, so a word's entries start after the end of the word before
+        counts = self.ends[places + 1] - self.ends[places]
+        entry = np.arange(1, counts.sum() + 1) + np.repeat(self.ends[places] - np.cumsum(counts) + counts, counts)
+        sentence = np.repeat(np.arange(len(begins)), np.diff([*begins, len(words)]))
+        best = np.zeros(len(begins) * self.size, np.float32)
+        np.maximum.at(best, np.repeat(sentence, counts) * self.size + self.near[entry], self.value[entry])
+        return best.reshape(len(begins), self.size)
+
+    def sentences(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The number of the text that each sentence is from, and its closeness to the landmarks, in blocks."""
+        words, begins, owners = [], [], []
+        for number, text in enumerate(texts):
+            every = words_of(text)
+            for i in range(0, len(every), SENTENCE_WORDS_AT_ONCE):
+                some, at = every[i:i + SENTENCE_WORDS_AT_ONCE], len(words)
+                begins += [at, *(at + j for j, w in enumerate(some[:-1], 1) if w[-1] in ".!?")]
+                owners += [number] * (len(begins) - len(owners))
+                words += some
+                if len(words) >= SENTENCE_WORDS_AT_ONCE:
+                    yield np.array(owners), self.closest(words, begins)
+                    words, begins, owners = [], [], []
+        if words:
+            yield np.array(owners), self.closest(words, begins)
 
 
 class Model(NamedTuple):
@@ -131,14 +168,16 @@ class Model(NamedTuple):
     shift: float = 0.0
 
     def scorer(self):
-        """A function that gives a text the margin of its worst sentence."""
+        """A function that gives each text the margin of its worst sentence."""
         landmarks = Landmarks(self.landmarks)
 
-        def margin(text: str) -> float:
-            best = [float((values @ self.weights).max()) for values in landmarks.sentences(text)]
-            return max(best, default=0.0) + self.bias
+        def margins(texts: pd.Series) -> np.ndarray:
+            worst = np.full(len(texts), -np.inf)
+            for owners, values in landmarks.sentences(texts):
+                np.maximum.at(worst, owners, values @ self.weights)
+            return np.where(np.isinf(worst), 0, worst) + self.bias
 
-        return margin
+        return margins
 
 
 def telling_words(words: list[str], sets: list[np.ndarray], toxic: np.ndarray, count: int) -> list[str]:
@@ -204,9 +243,8 @@ def train_model(labelled: DataFrame, train_docs: int = TRAIN_DOCS, train_sentenc
     def features(batches):
         landmarks = Landmarks(words)
         for batch in batches:
-            values = [np.concatenate([*landmarks.sentences(t), landmarks.values[:0]]) for t in batch["text"]]
-            yield pd.DataFrame({"label": np.repeat(batch["toxic"].to_numpy(float), list(map(len, values))),
-                                "features": list(np.concatenate(values) @ nystroem)})
+            for owners, values in landmarks.sentences(batch["text"]):
+                yield pd.DataFrame({"label": batch["toxic"].to_numpy(float)[owners], "features": list(values @ nystroem)})
 
     sentences = train.mapInPandas(features, "label double, features array<double>")
     sentences = saved(sentences.orderBy(F.xxhash64("features")).limit(train_sentences)
@@ -225,9 +263,9 @@ def train_model(labelled: DataFrame, train_docs: int = TRAIN_DOCS, train_sentenc
 def score_rows(rows: DataFrame, model: Model, *keep: str) -> DataFrame:
     """``keep`` and the ``margin`` of every row's ``text``."""
     def run(batches):
-        margin = model.scorer()
+        margins = model.scorer()
         for batch in batches:
-            yield batch[list(keep)].assign(margin=[margin(t) for t in batch["text"]])
+            yield batch[list(keep)].assign(margin=margins(batch["text"]))
 
     kinds = dict(rows.dtypes)
     return rows.select(*keep, "text").mapInPandas(run, ", ".join([*(f"{c} {kinds[c]}" for c in keep), "margin double"]))
