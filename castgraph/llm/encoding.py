@@ -9,6 +9,7 @@ from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -20,6 +21,8 @@ TOKENIZER = "word_bpe_49k.json"
 CHUNK = re.compile(r"[^ \t-\r]+")
 PLAIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 CACHED_CHUNKS = 400_000
+#: So many rows leave a task at a time, as their tokens take several times the memory of their texts.
+ROWS_AT_ONCE = 500
 
 
 class Encoder(dict):
@@ -118,9 +121,11 @@ def encode(docs: DataFrame, rules: str, text_col: str = "text") -> DataFrame:
     def run(batches):
         encoder = Encoder(rules)
         for batch in batches:
-            ids = [encoder.encode(r[text_col] or "") for r in batch["row"]]
-            yield pd.DataFrame({"row": batch["row"], "token_ids": [i.tolist() for i in ids],
-                                "decoded": [encoder.decode(i) for i in ids]})
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch["row"].iloc[at:at + ROWS_AT_ONCE]
+                ids = [encoder.encode(r[text_col] or "") for r in some]
+                yield pd.DataFrame({"row": some, "token_ids": [np.array(i, np.int32) for i in ids],
+                                    "decoded": [encoder.decode(i) for i in ids]})
 
     rows = packed(docs.select(*(f"`{c}`" for c in keep)))
     done = rows.mapInPandas(run, f"row {rows.schema['row'].dataType.simpleString()}, token_ids array<int>, decoded string")
