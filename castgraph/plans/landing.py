@@ -63,14 +63,20 @@ def land_pages(landings: DataFrame, root: str) -> str:
 
 
 def read_landed_pages(spark: SparkSession, root: str) -> DataFrame:
-    """The landed results under ``root``: per (ingest_month, page), the rows of its latest run."""
+    """The landed results under ``root``: per (ingest_month, page), the rows of its latest run.
+
+    Raises if the folder of a published run is missing.
+    """
     pages_root = f"{root.rstrip('/')}/discover_pages"
     versions = published_versions(spark, pages_root)
     if versions is None:
         raise FileNotFoundError(f"no landed pages under {root}")
     runs = [r.version for r in versions.distinct().collect()]  # one row per landing run
-    rows = read_or_empty(spark, [f"{pages_root}/run={r}" for r in runs], PAGE_SCHEMA, pages_root)
-    landed = read_or_empty(spark, [f"{pages_root}/_landed/run={r}" for r in runs], LANDED_SCHEMA, f"{pages_root}/_landed")
+
+    def read(folder: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/run={r}" for r in runs))
+
+    rows, landed = read(pages_root, PAGE_SCHEMA), read(f"{pages_root}/_landed", LANDED_SCHEMA)
     latest = landed.groupBy("ingest_month", "page").agg(F.max("run").alias("run"))
     return rows.join(latest, ["ingest_month", "page", "run"], "left_semi").drop("run")
 

@@ -1,10 +1,11 @@
 """The stores of landed pages and filed payloads, on a few responses made up for these tests."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from castgraph.plans import landing
 from castgraph.sources import responses as log
-from castgraph.sources.tables import read_or_empty
+from castgraph.sources.tables import publish, read_or_empty
 
 SCHEMA = ("response_id bigint, kind string, request_key bigint, ingest_month string, requested_at timestamp_ntz, "
           "status int, body string")
@@ -36,6 +37,13 @@ def test_a_log_of_rate_limits_gives_empty_stores(spark, tmp_path):
     assert landing.read_filed_payloads(spark, str(tmp_path)).count() == 0
 
 
+def test_a_missing_run_is_an_error_and_not_an_empty_store(spark, tmp_path):
+    landing.land_pages(log.discover_landings(responses(spark, (1, "discover", 1, 200, '{"results": [{"id": 5}]}'))), str(tmp_path))
+    publish(spark, f"{tmp_path}/discover_pages", "lost-run")
+    with pytest.raises(AnalysisException, match="lost-run"):
+        landing.read_landed_pages(spark, str(tmp_path)).count()
+
+
 def test_only_a_missing_path_counts_as_empty(spark):
     with pytest.raises(Exception, match="noscheme"):
         read_or_empty(spark, "noscheme://x/y", "a int").count()
