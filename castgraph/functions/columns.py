@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -40,3 +41,11 @@ def iso_date(text: Column) -> Column:
     ``2021-02-30`` all give null.
     """
     return F.when(valid_iso_date_text(text), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def json_entries(text: Column, entries: T.ArrayType) -> Column:
+    """The objects of a JSON list; an entry that is not an object has null fields and spoils no other.
+
+    Null when ``text`` is not a list.
+    """
+    return F.transform(F.from_json(text, "array<string>"), lambda entry: F.from_json(entry, entries.elementType))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castgraph import schemas
-from castgraph.functions.columns import json_integer
+from castgraph.functions.columns import json_entries, json_integer
 from castgraph.operators.common import first_per_key
 
 # The crew jobs kept as graph edges, with the edge type each becomes.
@@ -36,7 +36,7 @@ CREW_WEIGHT = 2.0
 def _entries(payloads: DataFrame, list_col: str, schema, fields: list[str]) -> DataFrame:
     exploded = payloads.select(
         "ingest_month", "movie_id",
-        F.posexplode(F.from_json(list_col, schema)).alias("position", "e"),
+        F.posexplode(json_entries(F.col(list_col), schema)).alias("position", "e"),
     )
     return exploded.select(
         "ingest_month",
@@ -184,11 +184,11 @@ def attach_credits(results: DataFrame, payloads: DataFrame, fields: Sequence[str
         ["ingest_month", "movie_id"], [F.col("page").asc(), F.col("position").asc()],
     ).select("ingest_month", "movie_id", *fields)
     cast = F.transform(
-        F.from_json("cast", schemas.CAST_ENTRIES),
+        json_entries(F.col("cast"), schemas.CAST_ENTRIES),
         lambda e: F.struct(json_integer(e["id"]).alias("id"), e["character"].alias("character")),
     )
     crew = F.transform(
-        F.from_json("crew", schemas.CREW_ENTRIES),
+        json_entries(F.col("crew"), schemas.CREW_ENTRIES),
         lambda e: F.struct(json_integer(e["id"]).alias("id"), e["job"].alias("job")),
     )
     credits = payloads.select(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castgraph import schemas
-from castgraph.functions.columns import json_integer, json_number
+from castgraph.functions.columns import json_entries, json_integer, json_number
 from castgraph.operators.common import first_per_key
 
 LOG_KEY = ["ingest_month", "request_key"]
@@ -119,7 +119,7 @@ def discover_results(landings: DataFrame) -> DataFrame:
     Columns: ingest_month, page, position, movie_id, title, release_date,
     popularity, vote_average, vote_count, landed_at, response_id (of the landing).
     """
-    movies = F.from_json("results", schemas.DISCOVER_RESULTS)
+    movies = json_entries(F.col("results"), schemas.DISCOVER_RESULTS)
     exploded = landings.select(
         "ingest_month", "page", "landed_at", "response_id", F.posexplode(movies).alias("position", "m")
     )

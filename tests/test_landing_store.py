@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from castgraph.operators import normalize
 from castgraph.plans import landing
 from castgraph.sources import responses as log
 from castgraph.sources.tables import publish, read_or_empty
@@ -47,3 +48,15 @@ def test_a_missing_run_is_an_error_and_not_an_empty_store(spark, tmp_path):
 def test_only_a_missing_path_counts_as_empty(spark):
     with pytest.raises(Exception, match="noscheme"):
         read_or_empty(spark, "noscheme://x/y", "a int").count()
+
+
+def test_an_odd_entry_leaves_the_others_of_its_list_readable(spark):
+    rows = responses(spark, (1, "discover", 1, 200, '{"results": [{"id": 5, "title": "A"}, 7, "x", null, [1], {"id": "6"}]}'),
+                     (2, "credits", 5, 200, '{"id": 5, "cast": [{"id": 1, "character": "B"}, 5], "crew": ["x", {"id": 2, "job": "Writer"}]}'))
+    results, payloads = log.discover_results(log.discover_landings(rows)), log.credit_payloads(rows)
+    assert sorted((r.position, r.movie_id, r.title) for r in results.collect()) == [
+        (0, 5, "A"), (1, None, None), (2, None, None), (3, None, None), (4, None, None), (5, 6, None)]
+    assert sorted((r.position, r.person_id, r.character) for r in normalize.cast_credits(payloads).collect()) == [(0, 1, "B"), (1, None, None)]
+    assert sorted((r.position, r.person_id, r.job) for r in normalize.crew_credits(payloads).collect()) == [(0, None, None), (1, 2, "Writer")]
+    paired = {r.movie_id: r.credits for r in normalize.attach_credits(results, payloads).collect()}
+    assert [e.id for e in paired[5].cast] == [1, None] and [e.id for e in paired[5].crew] == [None, 2] and paired[6] is None
