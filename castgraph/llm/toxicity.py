@@ -37,7 +37,7 @@ STEPS = list(combinations(range(1, MAX_SPAN), 2))
 PIECE_CHARS = 24
 #: A word that comes less close to a landmark than this is not like it at all.
 CLOSE = 0.005
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 WORDS_AT_ONCE = 5_000
 SENTENCE_WORDS_AT_ONCE = 50_000
 
