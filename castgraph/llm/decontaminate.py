@@ -43,11 +43,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                        min_equal: float = MIN_EQUAL, block_seeds: int = BLOCK_SEEDS) -> DataFrame:
     """One row per document and benchmark item that share a passage.
 
-    A seed hit counts when, in the stretch of ``overlap_words`` words of the
-    item around it (the whole item if shorter), at least ``min_equal`` of the
-    words stand in the document at the same places. ``first_word`` and
-    ``last_word`` bound the document's matching words, and ``equal_words`` is
-    the most found in one stretch.
+    A seed hit counts when, in any stretch of ``overlap_words`` words of the
+    item that holds it (the whole item if shorter), at least ``min_equal`` of
+    the words stand in the document at the same places. ``first_word`` and
+    ``last_word`` bound the document's matching stretches, and ``equal_words``
+    is the most found in one stretch.
 
     The benchmark's seeds are broadcast in blocks of bounded size; documents
     stream past them and are never shuffled or exploded to disk, so a passage
@@ -58,31 +58,35 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     items = benchmark.select(F.col(item_col).alias("id"), words(text_or_empty(text_col)).alias("words")) \
         .filter(F.col("id").isNotNull()).distinct()
     size = F.least(F.lit(overlap_words), F.size("words"))
-    begin = F.greatest(F.lit(0), F.least(F.col("at") - F.floor((size - len(masks[0])) / 2), F.size("words") - size))
+    begin = F.greatest(F.lit(0), F.least(F.col("at") + min(map(len, masks)), F.size("words")) - size)
+    length = F.least(F.size("words"), F.col("at") + size) - begin
     seeds = _seeds(items, masks).select(
-        "seed", F.col("id").alias("item"), (F.col("at") - begin).cast("int").alias("offset"),
-        F.slice("words", (begin + 1).cast("int"), size).alias("stretch"))
+        "seed", F.col("id").alias("item"), (F.col("at") - begin).alias("offset"), size.alias("size"),
+        F.slice("words", begin + 1, length).alias("around"))
     blocks = max(1, ceil(seeds.count() / block_seeds))
 
     texts = docs.select(ordered_id(id_col).alias("id"), words(text_or_empty(text_col)).alias("words"))
     found = _seeds(texts, masks)
     start = F.col("at") - F.col("offset")
-    before = F.greatest(-start, F.lit(0))  # places of the stretch that lie before the document's first word
+    before = F.greatest(-start, F.lit(0))  # places that lie before the document's first word
     hits = None
     for block in range(blocks):
-        part = seeds.filter(F.pmod(F.xxhash64("item", "offset", "stretch"), F.lit(blocks)) == block)
+        part = seeds.filter(F.pmod(F.xxhash64("item", "offset", "around"), F.lit(blocks)) == block)
         near = found.join(F.broadcast(part), "seed").select(
-            "id", "item", start.alias("start"), "stretch", before.alias("before"),
-            F.slice("words", start + before + 1, F.size("stretch") - before).alias("there"))
+            "id", "item", "size", start.alias("start"), "around", before.alias("before"),
+            F.slice("words", start + before + 1, F.size("around") - before).alias("there"))
         hits = near if hits is None else hits.unionByName(near)
     # Written out first: within the scan, the comparison would copy a document's whole word list for every hit.
     hits = saved(hits.distinct())
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.size("there") - 1),
-                            lambda i: F.get("there", i) == F.get("stretch", i + F.col("before"))))
-    hits = hits.select("id", "item", "start", F.size("stretch").alias("size"), equal.alias("equal")) \
+    same = F.transform("around", lambda word, i: F.when(F.get("there", i - F.col("before")) == word, 1).otherwise(0))
+    stretches = F.transform(
+        F.sequence(F.lit(0), F.size("around") - F.col("size")),
+        lambda at: F.struct((F.col("start") + at).alias("first"), F.aggregate(
+            F.slice("same", at + 1, F.col("size")), F.lit(0), lambda total, one: total + one).alias("equal")))
+    hits = hits.withColumn("same", same).select("id", "item", "size", F.inline(stretches)) \
         .filter(F.col("equal") >= F.col("size") * min_equal)
     return hits.groupBy("id", "item").agg(
-        F.greatest(F.min("start"), F.lit(0)).alias("first_word"), F.max(F.col("start") + F.col("size") - 1).alias("last_word"),
+        F.greatest(F.min("first"), F.lit(0)).alias("first_word"), F.max(F.col("first") + F.col("size") - 1).alias("last_word"),
         F.max("equal").alias("equal_words"),
     ).select(F.when(F.col("id") != 2**63 - 1, F.col("id")).alias(id_col), F.col("item").alias(item_col),
              "first_word", "last_word", "equal_words")

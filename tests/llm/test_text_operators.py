@@ -91,6 +91,29 @@ def test_benchmark_passage_is_found_despite_changed_words(spark, docs):
     assert sorted(blocks.collect()) == sorted(whole.collect())
 
 
+def test_short_overlaps_with_changed_words_are_found_like_by_brute_force(spark):
+    items = [sentence(2000 + i, 40)[:-1].split() for i in range(300)]
+    texts = []
+    for i, item in enumerate(items):
+        pick = random.Random(i)
+        size, changes = pick.choice([(13, 1), (13, 2), (16, 3), (20, 4), (13, 5)])
+        at = pick.randrange(41 - size)
+        passage = item[at:at + size]
+        for place in pick.sample(range(size), changes):
+            passage[place] = "changed"
+        texts.append(f"{sentence(3000 + i, 15)[:-1]} {' '.join(passage)} {sentence(4000 + i, pick.choice([0, 15]))}"[:-1].split())
+    expected = set()
+    for i, (text, item) in enumerate(zip(texts, items)):
+        for shift in range(-40, len(text)):
+            equal = [0 <= j + shift < len(text) and text[j + shift] == word for j, word in enumerate(item)]
+            if max(sum(equal[j:j + 13]) for j in range(28)) >= 0.8 * 13:
+                expected.add((i, i))
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_overlaps(documents, benchmark).collect()}
+    assert found <= expected and len(found) >= 0.95 * len(expected) and 150 < len(expected) < 300
+
+
 def brute_force_removal(texts):
     seen, out = set(), {}
     for i, text in enumerate(texts):
@@ -166,6 +189,29 @@ def test_main_text_ends_left_out_elements_without_end_tag():
     assert main_text.main_text(page).split("\n\n") == ["One", "Two", "Three", "Four", "Five", "Six"]
 
 
+STORY = "<p>" + "Some words of the story that go on for a while. " * 6
+COMMENT = "<article class=comment>" + "Someone's long opinion on the story. " * 20 + "</article>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout has-sidebar"><article>{STORY}</article></div>',
+    f'<main><div class="post comments-open">{STORY}</div></main>',
+    f"<main><article>{STORY}</article><section id=comments>{COMMENT}<article>Me too</article></section></main>",
+    f"<main><article>{STORY}<article>First!</article><article>Second!</article></article></main>",
+    f"<article>{STORY}</article>{COMMENT}",
+    f"<main><article>{STORY}</article><article><a href=/2>Another story</a> in short</article><article>A third</article></main>",
+    f"<form id=page><div class=sidebar>About us</div><article></article><main>{STORY}</main></form>",
+    f"<div class=siteHeader>Our site</div><article><div>{STORY}</div></div></article><div class='cookie-notice'>Cookies!</div>",
+])
+def test_main_text_is_the_story_alone_on_common_layouts(page):
+    assert main_text.main_text(page) == STORY[3:].strip()
+
+
+def test_main_text_keeps_paragraphs_whatever_their_ids_are():
+    page = f"<article>{STORY}<p id='login-steps'>Log in<p id=search>Search <button>Go</button> now</article>"
+    assert main_text.main_text(page).split("\n\n")[1:] == ["Log in", "Search now"]
+
+
 def test_toxicity_on_held_out_documents(spark):
     insults = ["blockhead", "nitwit"]
     rows, labels = [], []
