@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ LENGTH = 100
 #: An anchor is the string of this length with the smallest hash in a window of LENGTH bytes.
 ANCHOR = 24
 BEFORE = LENGTH - ANCHOR
-SLICE_BYTES = 1 << 20
+#: Bytes hashed at a time. Few enough to stay in a processor's cache.
+SLICE_BYTES = 1 << 17
 #: Bytes whose suffixes one task sorts at a time, and contexts that one anchor may bring to a task.
 SORTED_BYTES = 1 << 20
 HOT_CONTEXTS = SORTED_BYTES // (2 * LENGTH)
@@ -60,32 +62,44 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors: every window of LENGTH bytes holds one, and equal windows hold equal ones."""
+def anchors(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the anchors, and the hashes at all places.
+
+    Every window of LENGTH bytes without a border inside holds an anchor, and equal windows hold equal ones.
+    """
     hashes = string_hashes(data, ANCHOR)
     least = window_minima(hashes, BEFORE + 1)
+    # Windows that a border cuts count as holding no minimum.
+    cut = np.zeros(len(least) + 1, np.int32)
+    np.add.at(cut, np.clip(borders - LENGTH + 1, 0, len(least)), 1)
+    np.add.at(cut, np.clip(borders, 0, len(least)), -1)
+    least[np.cumsum(cut[:-1]) > 0] = 0
     # A string is an anchor when it equals the minimum of some window that holds it.
-    around = np.concatenate((np.full(BEFORE, 0, np.uint64), least, np.full(BEFORE, 0, np.uint64)))
-    most = ~window_minima(~around, BEFORE + 1)
-    places = np.flatnonzero(hashes == most)
-    return places, hashes[places]
-
-
-def contexts(text: bytes) -> Iterator[dict[str, np.ndarray]]:
-    """Per anchor its hash, and a hash and the bounds of all bytes that share a window with it."""
-    whole = np.frombuffer(text, np.uint8)
-    for at in range(0, max(0, len(whole) - LENGTH + 1), SLICE_BYTES):
-        low = max(0, at - LENGTH)
-        data = whole[low:at + SLICE_BYTES + 2 * LENGTH]
-        places, hashes = anchors(data)
-        begin, end = np.maximum(places - BEFORE, 0), np.minimum(places + LENGTH, len(data))
-        inside = (places + low >= at) & (places + low < at + SLICE_BYTES + LENGTH)
-        places, hashes, begin, end = (x[inside] for x in (places, hashes, begin, end))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_HASH_2[data] * POWERS[:len(data)], dtype=np.uint64)))
+    around = np.concatenate((np.zeros(BEFORE, np.uint64), least, np.zeros(BEFORE, np.uint64)))
+    return np.flatnonzero(hashes == ~window_minima(~around, BEFORE + 1)), hashes
+
+
+def contexts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Number of the text, hash of the anchor, and a hash and the bounds of all bytes that share a window with it.
+
+    ``data`` holds the texts one after another, text ``i`` from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+    for at in range(int(bounds[0]), int(bounds[-1]), SLICE_BYTES):
+        low, high = max(int(bounds[0]), at - LENGTH), min(int(bounds[-1]), at + SLICE_BYTES + LENGTH)
+        if high - low < LENGTH:
+            continue
+        part = data[low:high]
+        places, hashes = anchors(part, bounds[slice(*np.searchsorted(bounds, (low + 1, high)))] - low)
+        places = places[(places + low >= at) & (places + low < at + SLICE_BYTES)]
+        text = np.searchsorted(bounds, places + low, side="right") - 1
+        begin = np.maximum(places - BEFORE, bounds[text] - low)
+        end = np.minimum(places + LENGTH, bounds[text + 1] - low)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_HASH_2[part] * POWERS[:len(part)], dtype=np.uint64)))
         # Multiplying by the missing powers makes equal strings equal wherever they stand.
         context = (sums[end] - sums[begin]) * POWERS[len(POWERS) - 1 - begin]
         context = _mixed(context ^ _mixed((places - begin).astype(np.uint64) << np.uint64(32) | (end - begin).astype(np.uint64)))
-        yield {"anchor": hashes.view(np.int64), "context": context.view(np.int64), "begin": begin + low, "end": end + low}
+        start = bounds[text] - low
+        yield text, hashes[places].view(np.int64), context.view(np.int64), begin - start, end - start
 
 
 def sorted_suffixes(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -171,20 +185,17 @@ def _same_neighbours(windows: np.ndarray, order: np.ndarray, step: int = 1 << 16
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            some, size = [], 0
-            for doc, text in zip(batch["id"], batch["text"]):
-                for part in contexts(text):
-                    some.append(pd.DataFrame({"id": doc, **part}))
-                    size += len(some[-1])
-                if size > 100_000:
-                    yield pd.concat(some)
-                    some, size = [], 0
-            if some:
-                yield pd.concat(some)
-
-    return rows.mapInPandas(run, "id bigint, anchor bigint, context bigint, begin int, end int")
+            ids, texts = batch.column("id").to_numpy(), batch.column("text").cast(pa.large_binary())
+            _, offsets, data = texts.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+            for text, anchor, context, begin, end in contexts(np.frombuffer(data or b"", np.uint8), bounds):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[text]), pa.array(anchor), pa.array(context), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))],
+                    names=["id", "anchor", "context", "begin", "end"])
+
+    return rows.mapInArrow(run, "id bigint, anchor bigint, context bigint, begin int, end int")
 
 
 def _context_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
