@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -212,6 +214,44 @@ def test_main_text_keeps_paragraphs_whatever_their_ids_are():
     assert main_text.main_text(page).split("\n\n")[1:] == ["Log in", "Search now"]
 
 
+@pytest.fixture(scope="module")
+def stored(docs, tmp_path_factory):
+    base = str(tmp_path_factory.mktemp("stored"))
+    docs.write.parquet(f"{base}/documents.parquet")
+    return base
+
+
+def test_line_digests_match_a_plain_version(spark, stored):
+    def key(line):
+        return folded(line.strip(" \t\n\v\f\r"))
+
+    holders = {}
+    for i, text in enumerate(TEXTS):
+        for line in (text or "").split("\n"):
+            holders.setdefault(key(line), set()).add(i)
+    got = {r.doc_id: r for r in line_dedup.boilerplate_lines(spark, stored).collect()}
+    for i, text in enumerate(TEXTS):
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if len(key(line)) < 10 or min(holders[key(line)]) == i]
+        assert (got[i].n_lines, got[i].n_dropped) == (len(lines), len(lines) - len(kept))
+        assert got[i].kept_sha256 == hashlib.sha256("\n".join(kept).encode()).hexdigest()
+
+
+def test_fingerprints_match_a_plain_version(spark, stored):
+    got = {r.doc_id: r.fingerprint for r in simhash_dedup.near_duplicates(spark, stored).collect()}
+    for i, text in enumerate(TEXTS):
+        words = re.findall(r"[^\x20\x09-\x0D]+", folded(text))
+        shingles = [" ".join(words[j:j + 3]) for j in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(shingle.encode(), seed=42) for shingle in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert got[i] == f"{bits:016x}"
+
+
+def test_repeated_string_digests_match_brute_force(spark, stored):
+    got = {r.doc_id: (r.n_removed, r.kept_sha256) for r in substring_dedup.repeated_strings(spark, stored).collect()}
+    assert got == {i: (n, hashlib.sha256(kept).hexdigest()) for i, (n, kept) in brute_force_removal(TEXTS).items()}
+
+
 def test_toxicity_on_held_out_documents(spark):
     insults = ["blockhead", "nitwit"]
     rows, labels = [], []
