@@ -162,12 +162,13 @@ def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``id_col`` and ``kept``: the pieces of each text that stay, each with its ``begin`` in the original."""
     spans = repeated_passages(docs, id_col, text_col, min_words).groupBy(ordered_id(id_col).alias("id")).agg(
         F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans"))
-    rows = docs.select(id_col, ordered_id(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(spans, "id", "left")
+    rows = docs.select(F.col(id_col).alias("own"), ordered_id(id_col).alias("id"), text_or_empty(text_col).alias("text")) \
+        .join(spans, "id", "left")
     spans = F.coalesce("spans", F.array().cast("array<struct<begin:int,end:int>>"))
     begins = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
     ends = F.concat(F.transform(spans, lambda s: s["begin"]), F.array(F.char_length("text")))
     pieces = F.zip_with(begins, ends, lambda b, e: F.struct(b.alias("begin"), F.substring("text", b + 1, e - b).alias("text")))
-    return rows.select(id_col, F.filter(pieces, lambda p: p["text"] != "").alias("kept"))
+    return rows.select(F.col("own").alias(id_col), F.filter(pieces, lambda p: p["text"] != "").alias("kept"))
 
 
 def passages(spark: SparkSession, base: str) -> DataFrame:

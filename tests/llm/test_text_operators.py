@@ -140,7 +140,7 @@ def test_repeated_passages_keep_offsets(docs):
     got = {r.doc_id: r for r in passage_dedup.repeated_passages(docs).collect()}
     assert set(got) == {6, 9, 11} and {r.first_id for r in got.values()} == {5}
     assert TEXTS[9][got[9].begin:got[9].end].strip() == LONG
-    kept = {r.doc_id: r.kept for r in passage_dedup.without_passages(docs).collect()}
+    kept = {r.id: r.kept for r in passage_dedup.without_passages(docs.select(F.col("doc_id").alias("id"), "text"), "id").collect()}
     assert kept[11] == [] and all(TEXTS[9][p.begin:].startswith(p.text) for p in kept[9])
 
 
