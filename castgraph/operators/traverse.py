@@ -68,14 +68,12 @@ def _titled_groups(rows: DataFrame, key: str, persons: DataFrame, movies: DataFr
                    limit: int) -> DataFrame:
     names = persons.select(F.col("id").alias("co_star_id"), F.col("name").alias("co_star_name"))
     titles = movies.select(F.col("id").alias("movie_id"), F.col("title").alias("movie_title"))
-    grouped = (
-        rows.join(titles, "movie_id", "left")
-        .join(names, "co_star_id", "left")
-        .groupBy(key, "movie_title")
+    # The titles are chosen first, so that names are collected for these alone.
+    by_title = Window.partitionBy(key).orderBy(F.col("movie_title").asc_nulls_last())
+    shown = rows.join(titles, "movie_id", "left").withColumn("_rank", F.dense_rank().over(by_title)) \
+        .filter(F.col("_rank") <= limit)
+    return shown.join(names, "co_star_id", "left").groupBy(key, "movie_title") \
         .agg(F.array_sort(F.collect_list("co_star_name")).alias("co_actors"))
-    )
-    ranked = top_k_per_key(grouped, [key], [F.col("movie_title").asc_nulls_last()], limit, "_rank")
-    return ranked.select(key, "movie_title", "co_actors")
 
 
 def ego_network(edges: DataFrame, persons: DataFrame, movies: DataFrame, resolved: DataFrame,
