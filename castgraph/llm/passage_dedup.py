@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import takewhile
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castgraph.llm.corpus import ordered_id, read, text_or_empty
-from castgraph.session import saved
+from castgraph.session import saved, written
 
 #: Fewer repeated words in a row are ordinary phrases, headings or notices.
 MIN_WORDS = 20
@@ -27,52 +26,98 @@ CONTEXT_CHARS = 800
 WORD = re.compile(r"\S+")
 
 
-def cuts(words: list[str], reach: int = CUT_REACH) -> np.ndarray:
-    """Where a line's pieces begin. Only the words nearby decide, so a passage is cut alike wherever it stands."""
-    one = np.array([crc32(w.encode("utf-8", "replace")) for w in words], np.uint64)
-    pair = ((one[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ one[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(16)
-    if len(pair) <= 2 * reach:
-        return np.zeros(1, np.int64)
-    around = np.lib.stride_tricks.sliding_window_view(pair, 2 * reach + 1)
-    begins = np.concatenate([[0], np.flatnonzero(around.argmin(axis=1) == reach) + reach + 1])
-    ends = np.append(begins[1:], len(words))
-    parts = [np.arange(b, e, PART_WORDS) for b, e in zip(begins, ends) if e - b > LONG_PIECE]
-    return np.unique(np.concatenate([begins, *parts]))
+def cuts(codes: np.ndarray, line: np.ndarray, reach: int = CUT_REACH) -> np.ndarray:
+    """Which words begin a piece, by each word's hash and the number of its line.
 
-
-def text_units(texts: Iterator[str]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Per piece of every line: text number, begin, end, words and a hash of its normal form."""
+    Only the words nearby decide, so a passage is cut alike wherever it stands.
+    """
+    begins = np.flatnonzero(np.diff(line, prepend=-1))
+    if len(codes) > 2 * reach + 1:
+        pair = ((codes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ codes[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(16)
+        size = len(pair) - 2 * reach
+        middle = pair[reach:reach + size]
+        least = line[:size] == line[2 * reach + 1:]
+        for away in range(1, reach + 1):
+            least &= (middle < pair[reach - away:][:size]) & (middle <= pair[reach + away:][:size])
+        begins = np.union1d(begins, np.flatnonzero(least) + reach + 1)
+    ends = np.append(begins[1:], len(codes))
+    long = ends - begins > LONG_PIECE
+    return np.unique(np.concatenate([begins, *(np.arange(b, e, PART_WORDS) for b, e in zip(begins[long], ends[long]))]))
+
+
+def text_units(texts: Iterable[str]) -> pd.DataFrame:
+    """The pieces of every line: text ``number``, ``begin``, ``end``, ``words`` and a hash ``h1``, ``h2`` of the normal form.
+
+    The words of all texts are hashed and cut together, which takes a fraction of the time of going line by line.
+    """
+    codes, sizes, lengths, lines, normal, spaced = [], [], [], [], [], []
     for number, text in enumerate(texts):
         at = 0
         for line in text.split("\n"):
-            found = list(WORD.finditer(line))
-            if found:
-                words = [w[0].lower() for w in found]
-                starts = cuts(words).tolist()
-                for i, j in zip(starts, [*starts[1:], len(words)]):
-                    yield (number, at + found[i].start(), at + found[j - 1].end(), j - i,
-                           xxhash.xxh3_128_intdigest(" ".join(words[i:j]).encode("utf-8", "replace")))
+            own = line.split()
+            if own:
+                if " ".join(own) != line:  # other spacing: the words' places cannot be told from their lengths
+                    spaced.append((len(codes), [at + w.start() for w in WORD.finditer(line)]))
+                lines.append((number, at, len(codes)))
+                lengths.extend(map(len, own))
+                normal.append(" ".join(line.lower().split()).encode("utf-8", "replace"))
+                words = normal[-1].split(b" ")
+                codes.extend(map(crc32, words))
+                sizes.extend(map(len, words))
             at += len(line) + 1
+    if not lines:
+        return pd.DataFrame({c: [] for c in ("number", "begin", "end", "words", "h1", "h2")})
+    number, at, first = np.array(lines, np.int64).T
+    count = len(codes)
+    line = np.repeat(np.arange(len(lines)), np.diff(first, append=count))
+    length = np.array(lengths, np.int64)
+    before = np.cumsum(length + 1) - length - 1
+    begin = at[line] + before - before[first][line]
+    for k, places in spaced:
+        begin[k:k + len(places)] = places
+    starts = cuts(np.array(codes, np.uint64), line)
+    ends = np.append(starts[1:], count)
+    size = np.array(sizes, np.int64)
+    to = np.cumsum(size + 1) - 1
+    joined = b" ".join(normal)
+    digests = b"".join(xxhash.xxh3_128_digest(joined[b:e]) for b, e in zip((to - size)[starts].tolist(), to[ends - 1].tolist()))
+    h1, h2 = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    return pd.DataFrame({"number": number[line[starts]], "begin": begin[starts], "end": (begin + length)[ends - 1],
+                         "words": ends - starts, "h1": h1, "h2": h2})
 
 
 def shared_words(own: str, other: str, backwards: bool) -> list[tuple[int, int]]:
     """Begin and end of the words of ``own`` that ``other`` shares, from the begin on or back from the end."""
     step = -1 if backwards else 1
-    pairs = zip(list(WORD.finditer(own))[::step], other.lower().split()[::step])
-    return [w.span() for w, _ in takewhile(lambda p: p[0][0].lower() == p[1], pairs)]
+    found, at = [], len(own) if backwards else 0
+    for word, low, twin in zip(own.split()[::step], own.lower().split()[::step], other.lower().split()[::step]):
+        if low != twin:
+            break
+        begin = own.rindex(word, 0, at) if backwards else own.index(word, at)
+        found.append((begin, begin + len(word)))
+        at = begin if backwards else begin + len(word)
+    return found
+
+
+def widened(runs: pd.DataFrame, min_words: int) -> pd.DataFrame:
+    """Runs with the shared words around them: where these begin (``around``) and how far they reach (``low``, ``high``)."""
+    rows = []
+    for r in runs.itertuples():
+        origin = r.begin - len(r.own_before)
+        before = [(origin + b, origin + e) for b, e in shared_words(r.own_before, r.first_before, True)]
+        after = [(r.end + b, r.end + e) for b, e in shared_words(r.own_after, r.first_after, False)]
+        around = [b for b, _ in before + after]
+        if r.words + len(around) >= min_words:
+            rows.append((r.id, r.begin, r.end, r.words, r.first_id, min([r.begin, *around]), max([r.end, *(e for _, e in after)]), around))
+    return pd.DataFrame(rows, columns=["id", "begin", "end", "words", "first_id", "low", "high", "around"])
 
 
-def joined_passages(runs: pd.DataFrame, min_words: int) -> pd.DataFrame:
-    """One document's runs, each with the shared words around it; those that then overlap become one passage."""
+def joined_passages(runs: list[dict]) -> list[tuple[int, int, int, int]]:
+    """Begin, end, words and first id of one document's passages: widened runs, in order, that overlap become one."""
     out: list[dict] = []
-    for r in runs.sort_values("begin").itertuples():
-        origin = r.begin - len(r.own_before)
-        around = {(origin + b, origin + e) for b, e in shared_words(r.own_before, r.first_before, True)}
-        around |= {(r.end + b, r.end + e) for b, e in shared_words(r.own_after, r.first_after, False)}
-        if r.words + len(around) < min_words:
-            continue
-        new = {"begin": min([r.begin, *(b for b, _ in around)]), "end": max([r.end, *(e for _, e in around)]),
-               "cores": [(r.begin, r.end, r.words)], "around": around, "first_id": r.first_id}
+    for r in runs:
+        new = {"begin": r["low"], "end": r["high"], "cores": [(r["begin"], r["end"], r["words"])], "around": set(r["around"]),
+               "first_id": r["first_id"]}
         while out and new["begin"] < out[-1]["end"]:
             last = out.pop()
             new = {"begin": min(last["begin"], new["begin"]), "end": max(last["end"], new["end"]), "cores": last["cores"] + new["cores"],
@@ -80,9 +125,9 @@ def joined_passages(runs: pd.DataFrame, min_words: int) -> pd.DataFrame:
         out.append(new)
     rows = []
     for p in out:
-        inside = sum(any(b <= at < e for b, e, _ in p["cores"]) for at, _ in p["around"])
-        rows.append((runs["id"].iloc[0], p["begin"], p["end"], sum(n for _, _, n in p["cores"]) + len(p["around"]) - inside, p["first_id"]))
-    return pd.DataFrame(rows, columns=["id", "begin", "end", "words", "first_id"])
+        inside = sum(any(b <= at < e for b, e, _ in p["cores"]) for at in p["around"]) if len(p["cores"]) > 1 else 0
+        rows.append((p["begin"], p["end"], sum(n for _, _, n in p["cores"]) + len(p["around"]) - inside, p["first_id"]))
+    return rows
 
 
 def units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -91,16 +136,12 @@ def units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                rows = list(text_units(part["text"]))
-                if not rows:
-                    continue
-                number, begin, end, words, digest = zip(*rows)
-                number = np.array(number)
-                digest = np.frombuffer(b"".join(d.to_bytes(16, "little") for d in digest), np.int64).reshape(-1, 2)
-                first = np.flatnonzero(np.diff(number, prepend=-1))
-                order = np.arange(len(number)) - np.repeat(first, np.diff([*first, len(number)]))
-                yield pd.DataFrame({"id": part["id"].to_numpy()[number], "unit": order, "begin": begin, "end": end,
-                                    "words": words, "h1": digest[:, 0], "h2": digest[:, 1]})
+                found = text_units(part["text"])
+                if len(found):
+                    number = found.pop("number")
+                    found.insert(0, "id", part["id"].to_numpy()[number])
+                    found.insert(1, "unit", number.groupby(number).cumcount())
+                    yield found
 
     return docs.select(ordered_id(id_col).alias("id"), text_or_empty(text_col).alias("text")) \
         .mapInPandas(run, "id bigint, unit int, begin int, end int, words int, h1 bigint, h2 bigint")
@@ -115,15 +156,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     earliest occurrence stays. Repeated pieces in a row form a passage, which is
     followed word by word beyond its first and last piece for as long as the
     earlier occurrence has the same words, and counts from ``min_words`` words
-    on; ``first_id`` is the smallest id that a piece of it came from. Grouping
-    combines equal pieces before the shuffle, and adaptive execution splits the
-    join on very common ones.
+    on; ``first_id`` is the smallest id that a piece of it came from. The pieces
+    are found and dealt out by their hash once, for the earliest occurrences and
+    for the repeats alike.
 
     Null and empty texts have no passages. Rows that repeat an id are one
     document. Documents without an id come last and are reported with a null id.
     """
-    found = units(docs, id_col, text_col)
-    first = found.groupBy("h1", "h2").agg(F.min(F.struct("id", "unit", "begin", "end")).alias("first"), F.count(F.lit(1)).alias("n")) \
+    found = units(docs, id_col, text_col).repartition("h1", "h2")
+    # The number of words is in the struct so that both sides of the join have the same columns and share one shuffle.
+    first = found.groupBy("h1", "h2").agg(F.min(F.struct("id", "unit", "begin", "end", "words")).alias("first"), F.count(F.lit(1)).alias("n")) \
         .filter(F.col("n") > 1).select("h1", "h2", "first")
     repeats = found.join(first, ["h1", "h2"]).filter((F.col("id") != F.col("first.id")) | (F.col("unit") != F.col("first.unit"))) \
         .select("id", "unit", "begin", "end", "words", "first").distinct()
@@ -147,14 +189,24 @@ def followed(runs: DataFrame, docs: DataFrame, id_col: str, text_col: str, min_w
     around = F.when(F.col("back"), F.substring("text", start + 1, F.col("at") - start)) \
         .otherwise(F.substring("text", F.col("at") + 1, F.lit(CONTEXT_CHARS)))
     # Rows that repeat an id are one document; the least text stands for them.
-    near = saved(wanted.join(texts, "id").select("id", "at", "back", around.alias("near"))
-                 .groupBy("id", "at", "back").agg(F.min("near").alias("near")))
+    near = written(wanted.join(texts, "id").select("id", "at", "back", around.alias("near"))
+                   .groupBy("id", "at", "back").agg(F.min("near").alias("near")), "passage-contexts")
     for name, (doc, at, back) in places.items():
         side = near.filter(F.col("back") == back).select(F.col("id").alias("_id"), F.col("at").alias("_at"), F.col("near").alias(name))
         runs = runs.join(side, (F.col(doc) == F.col("_id")) & (F.col(at) == F.col("_at"))).drop("_id", "_at")
 
-    return runs.select("id", "begin", "end", "words", "first_id", *places).groupBy("id").applyInPandas(
-        lambda one: joined_passages(one, min_words), "id bigint, begin int, end int, words bigint, first_id bigint")
+    def widen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from (widened(batch, min_words) for batch in batches)
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(one, *p) for one, its in zip(batch["id"], batch["runs"]) for p in joined_passages(its)]
+            yield pd.DataFrame(rows, columns=["id", "begin", "end", "words", "first_id"])
+
+    wide = runs.select("id", "begin", "end", "words", "first_id", *places).mapInPandas(
+        widen, "id bigint, begin int, end int, words bigint, first_id bigint, low int, high int, around array<int>")
+    per_text = wide.groupBy("id").agg(F.array_sort(F.collect_list(F.struct(*wide.columns[1:]))).alias("runs"))
+    return per_text.mapInPandas(join, "id bigint, begin int, end int, words bigint, first_id bigint")
 
 
 def without_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

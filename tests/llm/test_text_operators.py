@@ -152,6 +152,30 @@ def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
     assert got == {20 + i: p for i, p in enumerate(passages)}
 
 
+def test_pieces_keep_their_places_whatever_the_spacing():
+    texts = [f"  {LONG}\n\n", "", f"A\u00a0b  {LONG.upper()}\t{sentence(21, 9)}\nΟΔΟΣ  x", "one " * 100]
+    found = passage_dedup.text_units(texts)
+    for number, text in enumerate(texts):
+        pieces = found[found["number"] == number]
+        assert [w for p in pieces.itertuples() for w in text[p.begin:p.end].split()] == text.split()
+        assert [len(text[p.begin:p.end].split()) for p in pieces.itertuples()] == pieces["words"].tolist()
+    hashes = [set(found.loc[found["number"] == n, "h1"]) for n in (0, 2)]
+    assert len(hashes[0] & hashes[1]) >= len(hashes[0]) - 2
+
+
+def test_texts_are_cut_once_to_find_repeated_passages(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rows = spark.createDataFrame([(i, f"{sentence(300 + i, 30)} {LONG}") for i in range(20)], "doc_id bigint, text string")
+    assert passage_dedup.repeated_passages(rows.select("doc_id", counted("text").alias("text"))).count() == 19
+    assert reads.value == 2 * 20  # once for the pieces, once for the words around the repeated ones
+
+
 def test_ids_and_counts_equal_the_library(docs):
     rules = encoding.definition()
     library = Tokenizer.from_str(rules)
