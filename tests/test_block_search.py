@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from castgraph.operators import overlap, traverse
+from castgraph.operators import overlap, traverse, vectors
 
 
 def plain_ranking(edges, keep):
@@ -40,3 +42,23 @@ def test_ranking_all_actors_writes_no_row_per_reached_movie(spark):
     edges = spark.createDataFrame([(p, m) for m in range(1, 301) for p in (0, m)], "person_id bigint, movie_id bigint")
     plan = traverse.alternatives_by_id(edges, None)._jdf.queryExecution().optimizedPlan().toString()
     assert "FlatMapCoGroupsInPandas" in plan
+
+
+@pytest.mark.parametrize("exclude_self", [True, False])
+def test_tiles_of_a_block_product_equal_the_whole_ranking(monkeypatch, exclude_self):
+    monkeypatch.setattr(vectors, "TILE_ROWS", 16)
+    units = np.random.default_rng(5).integers(-2, 3, (150, 4)) + 0.5
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    ids = np.arange(150)[::-1]
+    rows = pd.DataFrame({"id": [*ids, *ids], "vec": [*units, *units], "side": [0] * 150 + [1] * 150})
+    got = vectors._top_k_block(5, exclude_self)(rows)
+    key = np.round((1 + np.clip(units @ units.T, -1, 1)) / 2, vectors.TIE_DECIMALS)
+    for i, one in enumerate(ids):
+        best = sorted((-key[i, j], other) for j, other in enumerate(ids) if other != one or not exclude_self)[:5]
+        assert set(got.loc[got["qid"] == one, "cid"]) == {other for _, other in best}
+
+
+def test_large_tables_are_sent_in_few_blocks():
+    """Every vector is sent once per block of the other side."""
+    assert vectors._block_count(1) == 1 and vectors._block_count(40_000) == 8
+    assert vectors._block_count(670_000) == 21
