@@ -62,3 +62,9 @@ def test_large_tables_are_sent_in_few_blocks():
     """Every vector is sent once per block of the other side."""
     assert vectors._block_count(1) == 1 and vectors._block_count(40_000) == 8
     assert vectors._block_count(670_000) == 21
+
+
+def test_a_vector_is_not_copied_for_each_cluster_that_it_is_searched_in():
+    rows = pd.DataFrame({"id": [1, 2, 3], "vec": list(np.eye(3))})
+    assigned, = vectors._assign(np.eye(3), 2)(iter([rows]))
+    assert len(assigned) == 3 and [g[0] for g in assigned["grps"]] == [0, 1, 2]
