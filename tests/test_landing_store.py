@@ -30,6 +30,18 @@ def test_a_page_landed_again_without_results_is_empty(spark, tmp_path):
     assert dict(pages.dtypes)["page"] == "bigint"
 
 
+def test_files_follow_the_amount_of_data_and_not_the_number_of_pages(spark, tmp_path):
+    def land(*rows):
+        landing.land_pages(landing.parsed_landings(responses(spark, *rows)), str(tmp_path))
+
+    land(*((i, "discover", i, 200, f'{{"results": [{{"id": {i}}}, {{"id": {i}}}]}}') for i in range(200)))
+    assert len(list(tmp_path.glob("discover_pages/run=*/ingest_month=2024-01/**/*.parquet"))) < 50
+    land((200, "discover", 7, 200, '{"results": [{"id": 1000}]}'))
+    pages = landing.read_landed_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page, r.position, r.movie_id) for r in pages) == sorted(
+        [(i, k, i) for i in range(200) if i != 7 for k in (0, 1)] + [(7, 0, 1000)])
+
+
 def test_a_log_of_rate_limits_gives_empty_stores(spark, tmp_path):
     limited = responses(spark, (1, "discover", 1, 429, None), (2, "credits", 9, 429, None))
     landing.land_pages(log.discover_landings(limited), str(tmp_path))
