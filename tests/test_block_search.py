@@ -37,6 +37,30 @@ def test_replacements_by_blocks_equal_the_plain_count(spark, sizes):
     assert {tuple(r) for r in got.collect()} == plain_ranking(edges, lambda t: t // 10**10 % 4 + 1)
 
 
+@pytest.mark.parametrize("sizes", [{}, {"block_pairs": 90, "block_edges": 40, "reached_at_once": 25}])
+def test_best_names_by_blocks_equal_the_counted_paths(spark, sizes):
+    """Made-up people, many of them namesakes and some without a name or a record."""
+    pick = random.Random(4)
+    edges = spark.createDataFrame([*{(int(40 * pick.random() ** 2), pick.randrange(45)) for _ in range(150)}], "person_id bigint, movie_id bigint")
+    persons = spark.createDataFrame([(i, None if i % 13 == 5 else f"name {i * 7 % 25}") for i in range(38)], "id bigint, name string")
+    resolved = persons.dropna().selectExpr("name target_name", "id person_id")
+    got = {}
+    for row in overlap.best_names(edges, persons, resolved, 4, **sizes).collect():
+        got.setdefault(row.target_name, []).append((row["rank"], row.candidate_name, row.similarity_score))
+    scores = {}
+    for row in traverse.overlap_scores(traverse.second_degree_paths(edges, resolved), persons).collect():
+        scores.setdefault(row.target_name, []).append((-row.score, row.candidate_name is None, row.candidate_name or ""))
+    assert {t: sorted(found) for t, found in got.items()} == {
+        t: [(rank, None if null else name, -n) for rank, (n, null, name) in enumerate(sorted(found)[:4], 1)] for t, found in scores.items()}
+
+
+def test_recommending_by_name_writes_no_row_per_reached_movie(spark):
+    edges = spark.createDataFrame([(p, m) for m in range(1, 301) for p in (0, m)], "person_id bigint, movie_id bigint")
+    persons = spark.range(301).selectExpr("id", "concat('name ', id) name")
+    found = traverse.recommend_alternatives(edges, persons, persons.selectExpr("name target_name", "id person_id"))
+    assert "FlatMapCoGroupsInPandas" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_ranking_all_actors_writes_no_row_per_reached_movie(spark):
     """A prolific actor's co-stars all reach each other's movies: 300 people and 90,000 such rows."""
     edges = spark.createDataFrame([(p, m) for m in range(1, 301) for p in (0, m)], "person_id bigint, movie_id bigint")
