@@ -211,6 +211,8 @@ def _windows_by_hash(hot: DataFrame) -> DataFrame:
     """The same as ``repeated_windows`` for anchors with too many contexts for one task.
 
     Every window is a row of its own, grouped by a 128-bit hash; Spark combines equal ones before the shuffle.
+    Only the first of each group goes on to its document, where all other windows are the repeated ones. So
+    what moves follows the different windows and not the copies of a common one.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -227,9 +229,22 @@ def _windows_by_hash(hot: DataFrame) -> DataFrame:
                                     "h1": one.view(np.int64), "h2": two.view(np.int64)})
 
     windows = hot.select("id", "begin", "text").mapInPandas(run, "id bigint, begin int, h1 bigint, h2 bigint")
-    first = windows.groupBy("h1", "h2").agg(F.min(F.struct("id", "begin")).alias("first"))
-    return windows.join(first, ["h1", "h2"]).filter(F.struct("id", "begin") > F.col("first")) \
-        .select("id", "begin", (F.col("begin") + LENGTH).alias("end")).distinct()
+    first = windows.groupBy("h1", "h2").agg(F.min(F.struct("id", "begin")).alias("first")).select("first.*") \
+        .groupBy("id").agg(F.collect_list("begin").alias("first"))
+    searched = hot.filter(F.octet_length("text") >= LENGTH).groupBy("id").agg(
+        F.collect_list(F.struct("begin", (F.col("begin") + F.octet_length("text") - LENGTH + 1).alias("end"))).alias("searched"))
+
+    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, ranges, firsts in zip(batch["id"], batch["searched"], batch["first"]):
+                begins = np.concatenate([np.arange(x["begin"], x["end"]) for x in ranges])
+                later = np.setdiff1d(begins, () if firsts is None else firsts)
+                if len(later):
+                    breaks = np.flatnonzero(np.diff(later) != 1)
+                    yield pd.DataFrame({"id": name, "begin": later[np.concatenate(([0], breaks + 1))],
+                                        "end": later[np.concatenate((breaks, [len(later) - 1]))] + LENGTH})
+
+    return searched.join(first, "id", "left").mapInPandas(others, "id bigint, begin int, end int")
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:

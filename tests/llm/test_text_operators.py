@@ -136,6 +136,13 @@ def test_repeated_strings_match_brute_force(docs, monkeypatch, hot):
     assert got == brute_force_removal(TEXTS)
 
 
+def test_copies_of_a_common_line_do_not_become_a_row_per_window(spark):
+    line = b"a line that many texts hold ".ljust(120, b".")
+    texts = spark.createDataFrame([(i, 7, bytes([65 + i]) * 60 + line) for i in range(5)], "id bigint, begin int, text binary")
+    found = substring_dedup._windows_by_hash(texts).collect()
+    assert sorted((r.id, r.begin, r.end) for r in found) == [(i, 67, 187) for i in range(1, 5)]
+
+
 def test_repeated_passages_keep_offsets(docs):
     got = {r.doc_id: r for r in passage_dedup.repeated_passages(docs).collect()}
     assert set(got) == {6, 9, 11} and {r.first_id for r in got.values()} == {5}
