@@ -21,7 +21,8 @@ from castgraph.functions.columns import iso_date
 from castgraph.operators import graph as g
 from castgraph.operators import ingest
 from castgraph.plans import inputs, loading
-from castgraph.plans.landing import DEFAULT_RUN_DATE, file_payloads, land_pages, read_filed_payloads, read_landed_pages
+from castgraph.plans.landing import (DEFAULT_RUN_DATE, file_payloads, land_pages, parsed_landings, read_filed_payloads,
+                                     read_landed_pages)
 from castgraph.plans.silver import SILVER_TABLES, silver_tables
 from castgraph.session import new_work_dir, written
 from castgraph.sources import responses as log
@@ -87,7 +88,7 @@ def refresh_once(spark: SparkSession, responses: DataFrame, person_docs: DataFra
     """
     last = _ledger(spark, root, REFRESH_RUNS).orderBy(F.col("run").desc()).first()
     before = loading.read_snapshot(spark, f"{root}/graph", last["snapshot"]) if last else graph
-    land_pages(written(log.discover_landings(newer_pages(spark, responses, root)), "landings"), root)
+    land_pages(parsed_landings(newer_pages(spark, responses, root)), root)
     file_payloads(spark, log.credit_payloads(unfiled_credits(spark, responses, root)), root)
     payloads = written(log.payload_lists(read_filed_payloads(spark, root)).drop("body"), "credit-lists")
     for name, rows in silver_tables(read_landed_pages(spark, root), payloads, person_docs).items():
@@ -164,7 +165,7 @@ def crawl_month(spark: SparkSession, responses: DataFrame, root: str, month: str
     """
     runs = _ledger(spark, root, CRAWL_RUNS)
     mark = ingest.current_mark(runs.select(F.col("mark_written").alias("last_updated")))
-    landings = written(log.discover_landings(responses), "landings")
+    landings = parsed_landings(responses)
     land_pages(landings, root)
     found = log.discover_results(landings).filter(F.col("movie_id").isNotNull())
     credits = file_month_credits(spark, responses, ingest.distinct_movie_ids(found), root, month)
