@@ -188,7 +188,8 @@ def monthly_crawl(spark: SparkSession, base: str) -> DataFrame:
     """
     root = new_work_dir(spark, "crawl")
     by_month = f"{root}/log"
-    inputs.responses(spark, base).repartition("ingest_month").write.partitionBy("ingest_month").parquet(by_month)
+    # rebalance: a busy month is split over several tasks
+    inputs.responses(spark, base).hint("rebalance", "ingest_month").write.partitionBy("ingest_month").parquet(by_month)
     responses = spark.read.option("basePath", by_month).schema(inputs.responses(spark, base).schema).parquet(by_month)
     months = responses.filter(F.col("kind") == "discover").select("ingest_month").distinct().orderBy("ingest_month").collect()
     for (month,) in months:  # one row per month of crawling
