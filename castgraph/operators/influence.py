@@ -30,38 +30,45 @@ def person_influence(links: DataFrame, follow: float = FOLLOW, tolerance: float
     A round goes from people to movies and back, so movies need no state of
     their own. With b the share that reaches a person within a round from jumps
     alone, the exact shares are the sum of what becomes of b in all later rounds.
-    So if no person's share changes by more than ``tolerance`` times b, none is
-    off by more than ``tolerance`` times itself, and the rounds end. Their number
+    So if another round changes no person's share by more than ``tolerance`` times
+    b, none is off by more than ``tolerance`` times itself, and the rounds end.
+
+    Links lead both ways, so all parts of an error shrink without changing sign,
+    each by a factor between 0 and ``follow`` squared. Chebyshev's iteration makes
+    use of that: a round adds to its correction a share of the last one, which
+    takes about a third of the rounds that plain repetition needs. Their number
     depends on ``follow`` and ``tolerance`` and hardly on the size of the network.
     Each round is written to the shared folder and only its largest change
     reaches the driver.
 
     Returns ``person_id`` and ``influence``; an empty table gives no rows.
     """
-    people = links.groupBy("person_id").agg(F.sum("weight").alias("of_person"))
-    movies = links.groupBy("movie_id").agg(F.sum("weight").alias("of_movie"))
-    # the chance of each link from either end
-    chances = written(links.join(people, "person_id").join(movies, "movie_id").select(
-        "person_id", "movie_id", (F.col("weight") / F.col("of_person")).alias("to_movie"),
-        (F.col("weight") / F.col("of_movie")).alias("to_person"), "weight"), "link-chances")
-    size = chances.agg(F.count_distinct("person_id").alias("people"), F.count_distinct("movie_id").alias("movies"),
-                       F.sum("weight").alias("weight")).first()
+    links = written(links.select("person_id", "movie_id", "weight"), "links")
+    size = links.agg(F.count_distinct("person_id").alias("people"), F.count_distinct("movie_id").alias("movies"),
+                     F.sum("weight").alias("weight")).first()
     if not size["people"]:
-        return chances.select("person_id", F.lit(0.0).alias("influence"))
+        return links.select("person_id", F.lit(0.0).alias("influence"))
     jump = (1 - follow) / (size["people"] + size["movies"])
     # where all movies and people were linked alike, people would hold this share, divided by weight
     at_people = jump * (size["people"] + follow * size["movies"]) / (1 - follow ** 2)
-    now = written(chances.groupBy("person_id").agg(
-        (F.lit(jump) * (1 + follow * F.sum("to_person"))).alias("base"),
-        (F.sum("weight") * (at_people / size["weight"])).alias("influence")), "influence")
-    change = None
-    while change is None or change > tolerance:
-        at_movies = chances.join(now, "person_id").groupBy("movie_id").agg(
-            F.sum(F.col("to_movie") * F.col("influence")).alias("at_movie"))
-        back = chances.join(at_movies, "movie_id").groupBy("person_id").agg(
-            F.sum(F.col("to_person") * F.col("at_movie")).alias("back"))
+    movies = links.groupBy("movie_id").agg((1 / F.sum("weight")).alias("part"))
+    now = written(links.join(movies, "movie_id").groupBy("person_id").agg(
+        F.sum("weight").alias("weight"), (F.lit(jump) * (1 + follow * F.sum(F.col("weight") * F.col("part")))).alias("base"),
+        (F.sum("weight") * (at_people / size["weight"])).alias("next"), F.lit(0.0).alias("step")), "influence")
+    middle, half = 1 - follow ** 2 / 2, follow ** 2 / 2
+    rate, keep, add = half / middle, 0.0, 1 / middle
+    while True:
+        # what a vertex passes on for each unit of a link's weight
+        people = now.select("person_id", (F.col("next") / F.col("weight")).alias("part"))
+        movies = links.join(people, "person_id").groupBy("movie_id").agg(
+            (F.sum(F.col("weight") * F.col("part")) / F.sum("weight")).alias("part"))
+        back = links.join(movies, "movie_id").groupBy("person_id").agg(F.sum(F.col("weight") * F.col("part")).alias("back"))
         after = F.col("base") + follow ** 2 * F.col("back")
+        step = keep * F.col("step") + add * (after - F.col("next"))
         now = written(now.join(back, "person_id").select(
-            "person_id", "base", after.alias("influence"), (F.abs(after - F.col("influence")) / F.col("base")).alias("change")), "influence")
-        change = now.agg(F.max("change")).first()[0]
-    return now.select("person_id", "influence")
+            "person_id", "weight", "base", after.alias("influence"), (F.col("next") + step).alias("next"), step.alias("step"),
+            (F.abs(after - F.col("next")) / F.col("base")).alias("change")), "influence")
+        if now.agg(F.max("change")).first()[0] <= tolerance:
+            return now.select("person_id", "influence")
+        last, rate = rate, 1 / (2 * middle / half - rate)
+        keep, add = rate * last, 2 * rate / half

@@ -42,6 +42,15 @@ def test_influence_equals_the_dense_solution(spark):
     assert sum(got.values()) < 1
 
 
+def test_influence_settles_within_few_rounds(spark, monkeypatch):
+    pick, tables = random.Random(5), []
+    rows = [(p, m, 1.0) for p, m in {(pick.randint(1, 200), pick.randint(1, 90)) for _ in range(500)}]
+    monkeypatch.setattr(influence, "written", lambda df, label: tables.append(label) or df.localCheckpoint())
+    got = {r.person_id: r.influence for r in influence.person_influence(spark.createDataFrame(rows, LINKS)).collect()}
+    assert_near(got, dense_influence(rows))
+    assert tables.count("influence") <= 10
+
+
 def test_weights_of_one_pair_add_up_and_an_empty_network_is_empty(spark):
     rows = spark.createDataFrame([(1, 7, 1.0), (2, 7, 1.0)], LINKS)
     links = influence.weighted_links(rows, spark.createDataFrame([(1, 7, 2.0)], LINKS))
