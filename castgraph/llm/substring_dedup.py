@@ -17,6 +17,8 @@ LENGTH = 100
 #: An anchor is the string of this length with the smallest hash in a window of LENGTH bytes.
 ANCHOR = 24
 BEFORE = LENGTH - ANCHOR
+#: Where an anchor is too common, its surroundings are told apart by anchors of this length.
+LONG_ANCHOR = 62
 #: Bytes hashed at a time. Few enough to stay in a processor's cache.
 SLICE_BYTES = 1 << 17
 #: Bytes whose suffixes one task sorts at a time, and contexts that one anchor may bring to a task.
@@ -62,21 +64,22 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def anchors(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, borders: np.ndarray, length: int = ANCHOR) -> tuple[np.ndarray, np.ndarray]:
     """Places of the anchors, and the hashes at all places.
 
     Every window of LENGTH bytes without a border inside holds an anchor, and equal windows hold equal ones.
     """
-    hashes = string_hashes(data, ANCHOR)
-    least = window_minima(hashes, BEFORE + 1)
+    hashes = string_hashes(data, length)
+    before = LENGTH - length
+    least = window_minima(hashes, before + 1)
     # Windows that a border cuts count as holding no minimum.
     cut = np.zeros(len(least) + 1, np.int32)
     np.add.at(cut, np.clip(borders - LENGTH + 1, 0, len(least)), 1)
     np.add.at(cut, np.clip(borders, 0, len(least)), -1)
     least[np.cumsum(cut[:-1]) > 0] = 0
     # A string is an anchor when it equals the minimum of some window that holds it.
-    around = np.concatenate((np.zeros(BEFORE, np.uint64), least, np.zeros(BEFORE, np.uint64)))
-    return np.flatnonzero(hashes == ~window_minima(~around, BEFORE + 1)), hashes
+    around = np.concatenate((np.zeros(before, np.uint64), least, np.zeros(before, np.uint64)))
+    return np.flatnonzero(hashes == ~window_minima(~around, before + 1)), hashes
 
 
 def contexts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -207,8 +210,58 @@ def _context_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(by_doc, "id").select("id", F.inline(cut))
 
 
+def _long_contexts(hot: DataFrame) -> DataFrame:
+    """The bytes around every long anchor of the given texts: ``anchor``, ``id``, ``begin``, ``text``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at:at + 1000]
+                joined = b"".join(part["text"])
+                bounds = np.cumsum([0, *part["text"].map(len)])
+                if len(joined) < LENGTH:
+                    continue
+                places, hashes = anchors(np.frombuffer(joined, np.uint8), bounds[1:-1], LONG_ANCHOR)
+                owner = np.searchsorted(bounds, places, side="right") - 1
+                begin = np.maximum(places - (LENGTH - LONG_ANCHOR), bounds[owner])
+                end = np.minimum(places + LENGTH, bounds[owner + 1])
+                yield pd.DataFrame({"anchor": hashes[places].view(np.int64), "id": part["id"].to_numpy()[owner],
+                                    "begin": part["begin"].to_numpy()[owner] + begin - bounds[owner],
+                                    "text": [joined[b:e] for b, e in zip(begin, end)]})
+
+    return hot.select("id", "begin", "text").mapInPandas(run, "anchor bigint, id bigint, begin int, text binary")
+
+
+def _sorted_windows(texts: DataFrame) -> DataFrame:
+    """``repeated_windows`` of every ``bucket``."""
+    def sort(group: pd.DataFrame) -> pd.DataFrame:
+        return repeated_windows(group["id"].to_numpy(), group["begin"].to_numpy(np.int64), list(group["text"]))
+
+    return texts.groupBy("bucket").applyInPandas(sort, "id bigint, begin int, end int")
+
+
+def _common_windows(hot: DataFrame) -> DataFrame:
+    """The same as ``repeated_windows`` for anchors with too many surroundings for one task.
+
+    A short string is common in many texts that have little else in common. So
+    the surroundings are compared again, by longer anchors: equal windows hold
+    equal ones. Only where even a long anchor has too many surroundings are
+    windows compared one by one.
+    """
+    found = written(_long_contexts(hot).withColumn("context", F.xxhash64("text")), "long-anchors")
+    first = written(found.groupBy("anchor", "context").agg(F.min(F.struct("id", "begin", "text")).alias("first")), "long-contexts")
+    copies = found.join(first.select("anchor", "context", "first.id", "first.begin").toDF("anchor", "context", "first_id", "first_begin"),
+                        ["anchor", "context"]).filter(F.struct("id", "begin") > F.struct("first_id", "first_begin")) \
+        .select("id", "begin", (F.col("begin") + F.octet_length("text")).alias("end"))
+    sizes = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    varied = first.join(sizes, "anchor")
+    buckets = max(1, varied.count() * 2 * LENGTH // SORTED_BYTES)
+    texts = varied.select("first.*", "n", F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
+    return copies.unionByName(_sorted_windows(texts.filter(F.col("n") <= HOT_CONTEXTS))) \
+        .unionByName(_windows_by_hash(texts.filter(F.col("n") > HOT_CONTEXTS)))
+
+
 def _windows_by_hash(hot: DataFrame) -> DataFrame:
-    """The same as ``repeated_windows`` for anchors with too many contexts for one task.
+    """The same as ``repeated_windows`` for long anchors with too many contexts for one task.
 
     Every window is a row of its own, grouped by a 128-bit hash; Spark combines equal ones before the shuffle.
     Only the first of each group goes on to its document, where all other windows are the repeated ones. So
@@ -254,7 +307,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     surroundings of anchors are found by hash first: a later copy repeats as a
     whole. Only anchors seen in different surroundings send one copy of each to
     a task that sorts its suffixes. Such tasks are filled up to a fixed size;
-    anchors with very many surroundings are spread over tasks window by window.
+    anchors with very many surroundings are first told apart by longer ones.
     """
     found = _occurrences(rows)
     repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("anchor")
@@ -270,11 +323,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         "first.*", (F.col("n") > HOT_CONTEXTS).alias("hot"), F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
     texts = written(_context_texts(rows, wanted), "context-texts")
 
-    def sort(group: pd.DataFrame) -> pd.DataFrame:
-        return repeated_windows(group["id"].to_numpy(), group["begin"].to_numpy(np.int64), list(group["text"]))
-
-    sorted_out = texts.filter("not hot").groupBy("bucket").applyInPandas(sort, "id bigint, begin int, end int")
-    return copies.unionByName(sorted_out).unionByName(_windows_by_hash(texts.filter("hot")))
+    return copies.unionByName(_sorted_windows(texts.filter("not hot"))).unionByName(_common_windows(texts.filter("hot")))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
