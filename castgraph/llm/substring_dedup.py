@@ -22,6 +22,8 @@ SLICE_BYTES = 1 << 17
 #: Bytes whose suffixes one task sorts at a time, and contexts that one anchor may bring to a task.
 SORTED_BYTES = 1 << 20
 HOT_CONTEXTS = SORTED_BYTES // (2 * LENGTH)
+#: Windows of a context that may each become a row.
+FEW_WINDOWS = 5
 
 _RANDOM = np.random.default_rng(20240229)
 BYTE_HASH, BYTE_HASH_2 = _RANDOM.integers(1, 2**63, (2, 256), np.uint64) * 2 + 1
@@ -80,8 +82,9 @@ def anchors(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def contexts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Number of the text, hash of the anchor, and a hash and the bounds of all bytes that share a window with it.
+    """Number of the text, hash of the anchor, hash of its context, start of the first window that could hold it, and bounds.
 
+    A context is made of the windows whose smallest hash is this anchor's, so that few windows belong to two.
     ``data`` holds the texts one after another, text ``i`` from ``bounds[i]`` to ``bounds[i + 1]``.
     """
     for at in range(int(bounds[0]), int(bounds[-1]), SLICE_BYTES):
@@ -90,16 +93,21 @@ def contexts(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
             continue
         part = data[low:high]
         places, hashes = anchors(part, bounds[slice(*np.searchsorted(bounds, (low + 1, high)))] - low)
-        places = places[(places + low >= at) & (places + low < at + SLICE_BYTES)]
+        # Between two anchors, windows go over to the second when it enters, if it is smaller, or else when the first leaves.
+        smaller = hashes[places[1:]] < hashes[places[:-1]]
+        begin, end = places - BEFORE, places + LENGTH
+        begin[1:] = np.where(smaller, begin[1:], np.maximum(begin[1:], places[:-1] + 1))
+        end[:-1] = np.where(smaller, np.minimum(end[:-1], places[1:] - BEFORE - 1 + LENGTH), end[:-1])
         text = np.searchsorted(bounds, places + low, side="right") - 1
-        begin = np.maximum(places - BEFORE, bounds[text] - low)
-        end = np.minimum(places + LENGTH, bounds[text + 1] - low)
+        begin, end = np.maximum(begin, bounds[text] - low), np.minimum(end, bounds[text + 1] - low)
+        own = (places + low >= at) & (places + low < at + SLICE_BYTES) & (end - begin >= LENGTH)
+        places, text, begin, end = places[own], text[own], begin[own], end[own]
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_HASH_2[part] * POWERS[:len(part)], dtype=np.uint64)))
         # Multiplying by the missing powers makes equal strings equal wherever they stand.
         context = (sums[end] - sums[begin]) * POWERS[len(POWERS) - 1 - begin]
         context = _mixed(context ^ _mixed((places - begin).astype(np.uint64) << np.uint64(32) | (end - begin).astype(np.uint64)))
         start = bounds[text] - low
-        yield text, hashes[places].view(np.int64), context.view(np.int64), begin - start, end - start
+        yield text, hashes[places].view(np.int64), context.view(np.int64), places - BEFORE - start, begin - start, end - start
 
 
 def sorted_suffixes(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -190,25 +198,57 @@ def _occurrences(rows: DataFrame) -> DataFrame:
             ids, texts = batch.column("id").to_numpy(), batch.column("text").cast(pa.large_binary())
             _, offsets, data = texts.buffers()
             bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
-            for text, anchor, context, begin, end in contexts(np.frombuffer(data or b"", np.uint8), bounds):
+            for text, anchor, context, *place in contexts(np.frombuffer(data or b"", np.uint8), bounds):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[text]), pa.array(anchor), pa.array(context), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))],
-                    names=["id", "anchor", "context", "begin", "end"])
+                    [pa.array(ids[text]), pa.array(anchor), pa.array(context), *(pa.array(x.astype(np.int32)) for x in place)],
+                    names=["id", "anchor", "context", "low", "begin", "end"])
 
-    return rows.mapInArrow(run, "id bigint, anchor bigint, context bigint, begin int, end int")
+    return rows.mapInArrow(run, "id bigint, anchor bigint, context bigint, low int, begin int, end int")
+
+
+def _told_apart(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contexts that repeat an earlier one as a whole, and the first of each kind for anchors that have several kinds.
+
+    The second table counts the kinds of the anchor as ``n``.
+    """
+    repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("anchor")
+    found = written(found.join(repeated, "anchor"), "anchors")
+    place = ["id", "begin", *(c for c in found.columns if c not in ("anchor", "context", "id", "begin"))]
+    first = written(found.groupBy("anchor", "context").agg(F.min(F.struct(*place)).alias("first")), "contexts")
+    copies = found.join(first.select("anchor", "context", F.struct("first.id", "first.begin").alias("first")), ["anchor", "context"]) \
+        .filter(F.struct("id", "begin") > F.col("first")).select("id", "begin", "end")
+    sizes = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    return copies, first.join(sizes, "anchor").select("anchor", "n", "first.*")
 
 
 def _context_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the wanted contexts: ``bucket``, ``hot``, ``id``, ``begin``, ``text``."""
-    by_doc = wanted.groupBy("id").agg(F.collect_list(F.struct("bucket", "hot", "begin", "end")).alias("wanted"))
+    """The bytes of the wanted contexts: ``bucket``, ``hot``, ``id``, ``low``, ``begin``, ``text``."""
+    by_doc = wanted.groupBy("id").agg(F.collect_list(F.struct("bucket", "hot", "low", "begin", "end")).alias("wanted"))
     cut = F.transform("wanted", lambda w: F.struct(
-        w["bucket"].alias("bucket"), w["hot"].alias("hot"), w["begin"].alias("begin"),
+        w["bucket"].alias("bucket"), w["hot"].alias("hot"), w["low"].alias("low"), w["begin"].alias("begin"),
         F.substring("text", w["begin"] + 1, w["end"] - w["begin"]).alias("text")))
     return rows.join(by_doc, "id").select("id", F.inline(cut))
 
 
+def _halves(hot: DataFrame, width: int) -> DataFrame:
+    """Both halves of contexts whose windows start at ``width`` places from ``low`` on.
+
+    All windows of a half share the bytes in its middle, which are its anchor:
+    longer than the anchor of the whole, and so less common.
+    """
+    half = (width + 1) // 2
+    low, begin = F.col("low"), F.col("begin")
+    cut = F.transform(F.array(low, low + (width - half)), lambda at: F.struct(
+        at.alias("low"), F.greatest(at, begin).alias("begin"),
+        F.substring("text", F.greatest(at, begin) - begin + 1, at + (half + LENGTH - 1) - F.greatest(at, begin)).alias("text")))
+    middle = F.substring("text", low + half - begin, F.lit(LENGTH + 1 - half))
+    return hot.select("id", F.inline(cut)).filter(F.octet_length("text") >= LENGTH).select(
+        "id", F.xxhash64(middle).alias("anchor"), F.xxhash64("text").alias("context"),
+        "low", "begin", (begin + F.octet_length("text")).alias("end"), "text")
+
+
 def _windows_by_hash(hot: DataFrame) -> DataFrame:
-    """The same as ``repeated_windows`` for anchors with too many contexts for one task.
+    """The same as ``repeated_windows`` for contexts of few windows that are too many for one task.
 
     Every window is a row of its own, grouped by a 128-bit hash; Spark combines equal ones before the shuffle.
     Only the first of each group goes on to its document, where all other windows are the repeated ones. So
@@ -254,27 +294,30 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     surroundings of anchors are found by hash first: a later copy repeats as a
     whole. Only anchors seen in different surroundings send one copy of each to
     a task that sorts its suffixes. Such tasks are filled up to a fixed size;
-    anchors with very many surroundings are spread over tasks window by window.
+    anchors with very many surroundings have them halved, and each half is
+    compared anew by the longer string that its windows share.
     """
-    found = _occurrences(rows)
-    repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("anchor")
-    found = written(found.join(repeated, "anchor"), "anchors")
-    first = written(found.groupBy("anchor", "context").agg(F.min(F.struct("id", "begin", "end")).alias("first")), "contexts")
-    copies = found.join(first, ["anchor", "context"]) \
-        .filter(F.struct("id", "begin", "end") > F.col("first")).select("id", "begin", "end")
-
-    sizes = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    varied = first.join(sizes, "anchor")
+    copies, varied = _told_apart(_occurrences(rows))
     buckets = max(1, varied.count() * 2 * LENGTH // SORTED_BYTES)
-    wanted = varied.select(
-        "first.*", (F.col("n") > HOT_CONTEXTS).alias("hot"), F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
-    texts = written(_context_texts(rows, wanted), "context-texts")
+
+    def dealt(varied: DataFrame) -> DataFrame:
+        return varied.withColumns({"hot": F.col("n") > HOT_CONTEXTS, "bucket": F.pmod(F.xxhash64("anchor"), F.lit(buckets))})
+
+    def parts(texts: DataFrame, hot: bool) -> DataFrame:
+        return texts.filter(F.col("hot") == hot).select("bucket", "id", "low", "begin", "text")
+
+    texts = written(_context_texts(rows, dealt(varied)), "context-texts")
+    few, many, width = parts(texts, False), parts(texts, True), BEFORE + 1
+    while width > FEW_WINDOWS and not many.isEmpty():
+        again, varied = _told_apart(_halves(many, width))
+        texts = written(dealt(varied), "halves")
+        copies, few, many, width = copies.unionByName(again), few.unionByName(parts(texts, False)), parts(texts, True), (width + 1) // 2
 
     def sort(group: pd.DataFrame) -> pd.DataFrame:
         return repeated_windows(group["id"].to_numpy(), group["begin"].to_numpy(np.int64), list(group["text"]))
 
-    sorted_out = texts.filter("not hot").groupBy("bucket").applyInPandas(sort, "id bigint, begin int, end int")
-    return copies.unionByName(sorted_out).unionByName(_windows_by_hash(texts.filter("hot")))
+    sorted_out = few.groupBy("bucket").applyInPandas(sort, "id bigint, begin int, end int")
+    return copies.unionByName(sorted_out).unionByName(_windows_by_hash(many))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

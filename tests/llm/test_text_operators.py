@@ -143,6 +143,20 @@ def test_copies_of_a_common_line_do_not_become_a_row_per_window(spark):
     assert sorted((r.id, r.begin, r.end) for r in found) == [(i, 67, 187) for i in range(1, 5)]
 
 
+@pytest.mark.parametrize("size", [40, 70, 98, 130])
+def test_common_strings_in_different_texts_are_not_compared_window_by_window(spark, monkeypatch, size):
+    monkeypatch.setattr(substring_dedup, "HOT_CONTEXTS", 4)
+    compared, by_hash = [], substring_dedup._windows_by_hash
+    monkeypatch.setattr(substring_dedup, "_windows_by_hash", lambda hot: compared.append(hot) or by_hash(hot))
+    common = sentence(7, 40)[:size]
+    texts = [sentence(50 + i, 5 + i) + common + sentence(90 + i, 30) for i in range(12)]
+    texts += [texts[3][40:], common + texts[5][60:], texts[5][:150] + texts[3][-90:], texts[8] + texts[8][10:]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in substring_dedup.remove_repeats(rows).collect()}
+    assert got == brute_force_removal(texts)
+    assert all(len(r.text) < 100 + substring_dedup.FEW_WINDOWS for hot in compared for r in hot.collect())
+
+
 def test_repeated_passages_keep_offsets(docs):
     got = {r.doc_id: r for r in passage_dedup.repeated_passages(docs).collect()}
     assert set(got) == {6, 9, 11} and {r.first_id for r in got.values()} == {5}
